@@ -58,7 +58,10 @@ def drop_last_row_per_file(df: DataFrame, file_col: str, pos_col: str) -> DataFr
     input file, so they are broadcast when the file count allows.
     """
     last = df.groupBy(file_col).agg(F.max(pos_col).alias("_last_pos"))
-    n_files = len(df.inputFiles())
+    try:
+        n_files = len(df.inputFiles())
+    except Exception:
+        n_files = None
     joined = df.join(broadcast_if_small(last, rows=n_files), on=file_col, how="left")
     kept = F.col("_last_pos").isNull() | (F.col(pos_col) != F.col("_last_pos"))
     return joined.withColumn(KEPT, kept).where(F.col(KEPT)).drop("_last_pos")
