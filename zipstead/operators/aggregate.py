@@ -51,9 +51,16 @@ def group_mean(df: DataFrame, keys: Sequence[str], column: str, alias: str | Non
     return df.where(_keys_present(keys)).groupBy(*keys).agg(mean_or_null(column).alias(alias or column))
 
 
-def grouped_rollup(df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Many named sums and means over the same grouping; null keys are dropped."""
-    return df.where(_keys_present(keys)).groupBy(*keys).agg(*rollup_columns(spec))
+def grouped_rollup(
+    df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[str, str, str]], keys_never_null: bool = False
+) -> DataFrame:
+    """Many named sums and means over the same grouping; null keys are dropped.
+
+    ``keys_never_null`` skips that filter for keys made by strict casts,
+    which fail instead of giving null, so they are not computed twice.
+    """
+    rows = df if keys_never_null else df.where(_keys_present(keys))
+    return rows.groupBy(*keys).agg(*rollup_columns(spec))
 
 
 def yearly_rollup(
@@ -62,11 +69,12 @@ def yearly_rollup(
     date: str,
     spec: Sequence[tuple[str, str, str]],
     year_name: str = "year",
+    keys_never_null: bool = False,
 ) -> DataFrame:
     """Sums and means grouped by key(s) and the calendar year of ``date``."""
     keys = [key] if isinstance(key, str) else list(key)
     with_year = df.withColumn(year_name, year_of(date))
-    return grouped_rollup(with_year, [*keys, year_name], spec)
+    return grouped_rollup(with_year, [*keys, year_name], spec, keys_never_null)
 
 
 def group_mean_numeric(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -425,3 +425,72 @@ BY_JOB = {
     "tracker_update_lag_by_year": TRACKER_UPDATE_LAG_BY_YEAR,
     "home_value_gap_report": HOME_VALUE_GAP_REPORT,
 }
+
+# --- single pipeline steps ----------------------------------------------------
+
+STEP_SELECT_COLUMNS = "SELECT month_date_yyyymm, postal_code, " + ", ".join(_LISTING_MEASURES) + " FROM listing_metrics"
+
+STEP_EXCLUDE_COLUMNS = "SELECT * EXCLUDE (RegionID, SizeRank, StateName, State, RegionType) FROM home_value_index"
+
+STEP_RENAME_COLUMNS = """
+SELECT postal_code AS zip, place_name AS city, admin_code1 AS state, latitude, longitude, accuracy
+FROM postal_codes WHERE country_code = 'US'
+"""
+
+STEP_DROP_NULLS = """
+SELECT SERIESID, SERIES, PURPOSE, TRACT, YEAR, VALUE, SUPPRESSED, GEOLEVEL
+FROM appraisal_stats WHERE VALUE IS NOT NULL AND NOT isnan(VALUE)
+"""
+
+STEP_FILTER_IN = "SELECT * FROM appraisal_stats WHERE SERIESID IN ('COUNT', 'MEAN', 'MEDIAN', 'P25', 'P75')"
+
+STEP_FILTER_EQUALS = "SELECT * FROM appraisal_stats WHERE PURPOSE = 'Both' AND SERIESID = 'COUNT'"
+
+STEP_DROP_FOOTER = f"""
+WITH numbered AS (SELECT *, row_number() OVER () AS _pos FROM listing_metrics)
+SELECT month_date_yyyymm, postal_code, zip_name, {", ".join(_LISTING_MEASURES)}
+FROM numbered WHERE _pos < (SELECT max(_pos) FROM numbered)
+"""
+
+STEP_CROSSWALK = f"""
+SELECT a.SERIESID, a.PURPOSE, a.TRACT, a.YEAR, a.VALUE, r.GEOID_TRACT_10
+FROM appraisal_stats a JOIN ({FIRST_TRACT_MAPPING}) r ON a.TRACT = r.GEOID_TRACT_20
+WHERE r.GEOID_TRACT_10 IS NOT NULL
+"""
+
+_BOTH_SERIES = f"SELECT zip, YEAR AS year, SERIESID, VALUE FROM ({APPRAISAL_ZIP_LONG}) WHERE PURPOSE = 'Both'"
+
+STEP_GROUP_SUM = f"""
+SELECT zip, year, coalesce(sum(VALUE), 0) AS VALUE_count FROM ({_BOTH_SERIES})
+WHERE SERIESID = 'COUNT' AND zip IS NOT NULL AND year IS NOT NULL GROUP BY zip, year
+"""
+
+STEP_GROUP_MEAN = f"""
+SELECT zip, year, avg(VALUE) AS VALUE_mean FROM ({_BOTH_SERIES})
+WHERE SERIESID = 'MEAN' AND zip IS NOT NULL AND year IS NOT NULL GROUP BY zip, year
+"""
+
+STEP_SUFFIX_COLUMNS = f"SELECT zip, year, " + ", ".join(f"{c} AS {c}_redfin" for c in _TRACKER_MEASURES) + f" FROM ({SALES_BY_ZIP_YEAR})"
+
+STEP_GROUP_MEAN_NUMERIC = f"""
+SELECT zip, year(date) AS year, avg(zhvi_usd_dominated) AS zhvi_usd_dominated
+FROM ({HOME_VALUES_LONG}) WHERE zip IS NOT NULL GROUP BY 1, 2
+"""
+
+BY_STEP = {
+    "select_columns": STEP_SELECT_COLUMNS,
+    "exclude_columns": STEP_EXCLUDE_COLUMNS,
+    "rename_columns": STEP_RENAME_COLUMNS,
+    "drop_nulls": STEP_DROP_NULLS,
+    "filter_in": STEP_FILTER_IN,
+    "filter_equals": STEP_FILTER_EQUALS,
+    "drop_footer": STEP_DROP_FOOTER,
+    "crosswalk": STEP_CROSSWALK,
+    "group_sum": STEP_GROUP_SUM,
+    "group_mean": STEP_GROUP_MEAN,
+    "left_join_all": APPRAISAL_BY_ZIP_YEAR,
+    "harmonize_keys": LISTINGS_BY_ZIP_YEAR,
+    "suffix_columns": STEP_SUFFIX_COLUMNS,
+    "group_mean_numeric": STEP_GROUP_MEAN_NUMERIC,
+    "sort_by_keys": HOUSE_PRICE_TABLE,
+}

@@ -37,4 +37,5 @@ def listing_rows_clean(listings: DataFrame, file_col: str = FILE, pos_col: str =
 def listings_by_zip_year(listings: DataFrame, file_col: str = FILE, pos_col: str = POS) -> DataFrame:
     """One row per ZIP and year: sums of counts (0 if none), means of prices and ratios."""
     rows = listing_rows_clean(listings, file_col, pos_col)
-    return yearly_rollup(rows, "zip", "month", LISTING_ROLLUP).select("zip", "year", *LISTING_COLUMNS)
+    out = yearly_rollup(rows, "zip", "month", LISTING_ROLLUP, keys_never_null=True)
+    return out.select("zip", "year", *LISTING_COLUMNS)

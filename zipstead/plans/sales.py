@@ -35,7 +35,8 @@ def tracker_rows_clean(tracker: DataFrame) -> DataFrame:
 def sales_by_zip_year(tracker: DataFrame) -> DataFrame:
     """One row per ZIP and year, pooling property types, durations and revisions."""
     rows = tracker_rows_clean(tracker)
-    return yearly_rollup(rows, "zip", "period_end", SALES_ROLLUP).select("zip", "year", *SALES_COLUMNS)
+    out = yearly_rollup(rows, "zip", "period_end", SALES_ROLLUP, keys_never_null=True)
+    return out.select("zip", "year", *SALES_COLUMNS)
 
 
 def sales_by_zip_type_year(tracker: DataFrame) -> DataFrame:
