@@ -38,6 +38,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def data_dir() -> Path:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_root() / "sf0.001")

@@ -13,10 +13,8 @@ from zipstead.sources.tables import LandingFolder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def folder(request):
-    from conftest import data_root
-
-    return str(data_root() / request.param)
+def folder(request, data_dir):
+    return str(data_dir / request.param)
 
 
 def test_zip_counts_within_five_percent_and_exact_when_small(spark, folder):

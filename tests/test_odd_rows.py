@@ -17,10 +17,8 @@ FAILING = {
 
 
 @pytest.fixture(scope="module")
-def odd():
-    from conftest import data_root
-
-    return str(data_root() / "odd")
+def odd(data_dir):
+    return str(data_dir / "odd")
 
 
 @pytest.fixture(scope="module")
