@@ -202,15 +202,17 @@ SELECT p.zip, p.city, p.state, p.latitude, p.longitude, p.accuracy, m.metro, m.c
 FROM ({US_POSTAL_CODES}) p LEFT JOIN ({ZIP_METRO_LOOKUP}) m ON p.zip = m.zip
 """
 
-MANIFEST_FILE_NAMES = """
+MANIFEST_TARGETS = """
 SELECT entry_id, url, file_name, folder || '/' || file_name AS target_path FROM (
   SELECT entry_id, url, folder,
          coalesce(fname, split_part(string_split(url, '/')[-1], '?', 1)) AS file_name
   FROM source_manifest)
 """
 
+MANIFEST_FILE_NAMES = f"SELECT entry_id, file_name, target_path FROM ({MANIFEST_TARGETS})"
+
 PENDING_DOWNLOADS = f"""
-SELECT entry_id, url, target_path FROM ({MANIFEST_FILE_NAMES}) m
+SELECT entry_id, url, target_path FROM ({MANIFEST_TARGETS}) m
 WHERE NOT EXISTS (SELECT 1 FROM landed_files f WHERE f.path = m.target_path)
 """
 
