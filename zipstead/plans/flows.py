@@ -18,7 +18,18 @@ from pyspark.sql import types as T
 from zipstead.plans import appraisal, fact, home_values, listings, postal, sales
 from zipstead.plans.landing import pending_downloads
 from zipstead.plans.quality import raise_on_format_failures, source_key_validation
-from zipstead.schemas import APPRAISAL_TABLE, FACT_TABLE, ZIPCODE_TABLE
+from zipstead.schemas import (
+    APPRAISAL_STATS,
+    APPRAISAL_TABLE,
+    FACT_TABLE,
+    HOME_VALUE_IDS,
+    LISTING_METRICS_USED,
+    MARKET_TRACKER,
+    POSTAL_CODES,
+    TRACT_ZIP_CROSSWALK,
+    ZIPCODE_TABLE,
+)
+from zipstead.sources import archives, text, workbook
 from zipstead.sinks.snapshots import publish_table, snapshot_path, snapshot_stamp, write_snapshot
 from zipstead.sinks.warehouse import load_warehouse, read_table
 from zipstead.sources.snapshots import read_snapshots
@@ -49,6 +60,41 @@ class Sources:
     fetched: list[int] = field(default_factory=list)
 
 
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """Paths of the seven sources in the formats they are delivered in."""
+
+    appraisals: str  # ZIP archive holding one comma-separated file with header
+    tract_map: str  # pipe-delimited text with header
+    tract_zip: str  # XLSX workbook; the first sheet holds the crosswalk
+    listings: str  # comma-separated files, each ending with a summary row
+    tracker: str  # gzipped tab-separated files with header
+    home_values: str  # wide comma-separated file, one column per month
+    postal: str  # ZIP archive holding one headerless tab-separated file
+
+
+TRACT_MAP_USED = T.StructType([
+    T.StructField("GEOID_TRACT_20", T.LongType()), T.StructField("GEOID_TRACT_10", T.LongType()),
+])
+
+
+def read_delivered(
+    spark: SparkSession, files: DeliveredFiles, manifest: DataFrame | None = None, landed: DataFrame | None = None
+) -> Sources:
+    """Read the delivered files with declared schemas, keeping the file order the build needs."""
+    return Sources(
+        appraisals=archives.read_zipped_delimited(spark, files.appraisals, APPRAISAL_STATS),
+        tract_map=text.read_delimited(spark, files.tract_map, TRACT_MAP_USED, sep="|", line_numbers="line_no"),
+        tract_zip=workbook.read_xlsx(spark, files.tract_zip, TRACT_ZIP_CROSSWALK),
+        listings=text.read_delimited(spark, files.listings, LISTING_METRICS_USED, with_position=True),
+        tracker=text.read_gzip_tsv(spark, files.tracker, MARKET_TRACKER),
+        home_values=text.read_wide_delimited(spark, files.home_values, HOME_VALUE_IDS),
+        postal=archives.read_zipped_delimited(spark, files.postal, POSTAL_CODES, sep="\t", header=False, quoting=False),
+        manifest=manifest,
+        landed=landed,
+    )
+
+
 def fetch_missing(
     manifest: DataFrame | None, landed: DataFrame | None, fetch: Fetch | None,
     options: Iterable[str] | None = None, presence_check: bool = True,

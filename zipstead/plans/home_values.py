@@ -93,17 +93,24 @@ def home_value_by_zip_year(hvi: DataFrame) -> DataFrame:
     )
 
 
-def _first_and_last(hvi: DataFrame) -> tuple[Column, Column, Column, Column, Column]:
-    """Per row: 1-based positions of the first and last month with a value (0 if none),
-    the number of months with a value, and the value and date arrays."""
-    months = month_columns(hvi)
-    values, dates = _months_array(months)
-    flags = F.transform(values, _present)
-    first = F.array_position(flags, True).cast("int")
-    last_from_end = F.array_position(F.reverse(flags), True).cast("int")
-    last = F.when(last_from_end > 0, F.size(flags) - last_from_end + F.lit(1)).otherwise(F.lit(0))
-    observed = F.aggregate(flags, F.lit(0), lambda acc, f: acc + F.when(f, 1).otherwise(0))
-    return first, last, observed, values, dates
+def _with_month_flags(hvi: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus, per row, the month values (``_values``), the date array
+    (``_dates``), 1-based positions of the first and last month with a value
+    (``_first``, ``_last``; 0 if none) and the number of months with a value.
+
+    The value array is computed once and then referenced, so the optimizer
+    does not copy the expression of every month into each use.
+    """
+    values, dates = _months_array(month_columns(hvi))
+    arrays = hvi.select(*keep, values.alias("_values"), dates.alias("_dates"))
+    flags = arrays.select("*", F.transform("_values", _present).alias("_flags"))
+    last_from_end = F.array_position(F.reverse("_flags"), True).cast("int")
+    return flags.select(
+        *keep, "_values", "_dates",
+        F.array_position("_flags", True).cast("int").alias("_first"),
+        F.when(last_from_end > 0, F.size("_flags") - last_from_end + F.lit(1)).otherwise(F.lit(0)).alias("_last"),
+        F.aggregate("_flags", F.lit(0), lambda acc, f: acc + F.when(f, 1).otherwise(0)).alias("_observed"),
+    )
 
 
 def zip_metro_lookup(hvi: DataFrame) -> DataFrame:
@@ -114,13 +121,10 @@ def zip_metro_lookup(hvi: DataFrame) -> DataFrame:
     Each row finds its own first month with array functions, so only one
     candidate per index row reaches the per-ZIP choice.
     """
-    first, _, _, values, dates = _first_and_last(hvi)
-    rows = hvi.select(
-        "RegionName", "SizeRank", "RegionID", "City", "Metro", "CountyName", first.alias("_first"),
-        values.alias("_values"), dates.alias("_dates"),
-    ).where((F.col("_first") > 0) & F.col("RegionName").isNotNull())
+    keep = ["RegionName", "SizeRank", "RegionID", "City", "Metro", "CountyName"]
+    rows = _with_month_flags(hvi, keep).where((F.col("_first") > 0) & F.col("RegionName").isNotNull())
     rows = rows.select(
-        "RegionName", "SizeRank", "RegionID", "City", "Metro", "CountyName",
+        *keep,
         F.element_at("_dates", F.col("_first")).alias("date"),
         F.element_at("_values", F.col("_first")).alias(HOME_VALUE_COLUMN),
     )
@@ -137,13 +141,14 @@ def zip_metro_lookup(hvi: DataFrame) -> DataFrame:
 
 def home_value_gap_report(hvi: DataFrame) -> DataFrame:
     """Per index row: first and last month with a value, months observed and missing between."""
-    first, last, observed, _, dates = _first_and_last(hvi)
+    rows = _with_month_flags(hvi, ["RegionID", "RegionName"])
+    first, last, observed = F.col("_first"), F.col("_last"), F.col("_observed")
     has = first > 0
-    return hvi.select(
+    return rows.select(
         "RegionID",
         F.col("RegionName").alias("zip"),
-        F.when(has, F.element_at(dates, first)).alias("first_date"),
-        F.when(has, F.element_at(dates, last)).alias("last_date"),
+        F.when(has, F.element_at("_dates", first)).alias("first_date"),
+        F.when(has, F.element_at("_dates", last)).alias("last_date"),
         observed.cast("long").alias("observed_months"),
         F.when(has, last - first + F.lit(1) - observed).otherwise(F.lit(0)).cast("long").alias("gap_months"),
     )
