@@ -102,7 +102,7 @@ def test_tract_mapping_keeps_first_listed_row(t1_inputs):
     ]
 
 
-REALTOR = """
+LISTINGS_CSV = """
 month_date_yyyymm,postal_code,median_listing_price,average_listing_price,active_listing_count,median_days_on_market,new_listing_count,price_increased_count,price_reduced_count,pending_listing_count,median_listing_price_per_square_foot,median_square_feet,total_listing_count,pending_ratio,quality_flag,zip_name
 202101,00601,100,110,1,10,2,0,1,,50,1000,3,0.25,0,"alpha, ny"
 202112,00601,200,NA,3,20,4,1,1,,70,2000,5,0.75,1,"alpha, ny"
@@ -117,12 +117,12 @@ T2_EXPECTED = [
 
 
 def test_listings_by_zip_year_from_csv(spark, scratch):
-    df = text.read_delimited(spark, write(f"{scratch}/realtor.csv", REALTOR), LISTING_METRICS_USED, with_position=True)
+    df = text.read_delimited(spark, write(f"{scratch}/listings.csv", LISTINGS_CSV), LISTING_METRICS_USED, with_position=True)
     assert rows_of(listings.listings_by_zip_year(df, FILE, POS)) == T2_EXPECTED
 
 
 def test_quoted_fields_and_tokens(spark, scratch):
-    df = text.read_delimited(spark, write(f"{scratch}/realtor.csv", REALTOR), LISTING_METRICS_USED)
+    df = text.read_delimited(spark, write(f"{scratch}/listings.csv", LISTINGS_CSV), LISTING_METRICS_USED)
     names = {r.zip_name for r in df.collect()}
     assert 'gamma "g", ny' in names
     avg = [r.average_listing_price for r in df.where(F.col("month_date_yyyymm") == "202112").collect()]
@@ -130,14 +130,14 @@ def test_quoted_fields_and_tokens(spark, scratch):
 
 
 def test_last_row_dropped_without_checking_it(spark, scratch):
-    body = "\n".join(REALTOR.strip().splitlines()[:-1]) + "\n"
+    body = "\n".join(LISTINGS_CSV.strip().splitlines()[:-1]) + "\n"
     df = text.read_delimited(spark, write(f"{scratch}/nofooter.csv", body), LISTING_METRICS_USED, with_position=True)
     out = listings.listings_by_zip_year(df, FILE, POS)
     assert [r.zip for r in out.collect()] == [601]
 
 
 def test_last_row_per_file_over_two_files(spark, scratch):
-    lines = REALTOR.strip().splitlines()
+    lines = LISTINGS_CSV.strip().splitlines()
     os.makedirs(f"{scratch}/two")
     write(f"{scratch}/two/a.csv", "\n".join([lines[0], lines[1], lines[2], lines[4]]) + "\n")
     write(f"{scratch}/two/b.csv", "\n".join([lines[0], lines[3], lines[4]]) + "\n")
@@ -146,20 +146,20 @@ def test_last_row_per_file_over_two_files(spark, scratch):
 
 
 def test_summary_row_never_fails_a_later_filter(spark, scratch):
-    df = text.read_delimited(spark, write(f"{scratch}/realtor.csv", REALTOR), LISTING_METRICS_USED, with_position=True)
+    df = text.read_delimited(spark, write(f"{scratch}/listings.csv", LISTINGS_CSV), LISTING_METRICS_USED, with_position=True)
     clean = listings.listing_rows_clean(df, FILE, POS)
     assert clean.where(F.col("zip") == 601).where(F.col("month") > dt.date(2021, 6, 1)).count() == 1
     assert clean.join(clean.select("zip").distinct(), "zip").count() == 3
 
 
 def test_null_postal_code_in_a_kept_row_fails(spark, scratch):
-    body = REALTOR.replace("202101,00601", "202101,", 1)
+    body = LISTINGS_CSV.replace("202101,00601", "202101,", 1)
     df = text.read_delimited(spark, write(f"{scratch}/bad.csv", body), LISTING_METRICS_USED, with_position=True)
     with pytest.raises(Exception, match="postal_code"):
         listings.listings_by_zip_year(df, FILE, POS).collect()
 
 
-REDFIN_SCHEMA = T.StructType(
+TRACKER_SCHEMA = T.StructType(
     [T.StructField("period_end", T.StringType()), T.StructField("region", T.StringType()),
      T.StructField("property_type", T.StringType())]
     + [T.StructField(c, T.DoubleType()) for c in [
@@ -167,7 +167,7 @@ REDFIN_SCHEMA = T.StructType(
         "new_listings", "inventory", "avg_sale_to_list"]]
 )
 
-REDFIN = (
+TRACKER_TSV = (
     "period_end\tregion\tproperty_type\tmedian_sale_price\tmedian_list_price\tmedian_ppsf\thomes_sold\t"
     "pending_sales\tnew_listings\tinventory\tavg_sale_to_list\n"
     "2021-03-31\tZip Code: 00601\tA\t100\t120\t10\t2\t1\t3\t\t1.0\n"
@@ -179,9 +179,9 @@ REDFIN = (
 def test_sales_by_zip_year_from_gzip_tsv(spark, scratch):
     import gzip
 
-    with gzip.open(f"{scratch}/redfin.tsv000.gz", "wt") as f:
-        f.write(REDFIN)
-    df = text.read_gzip_tsv(spark, f"{scratch}/redfin.tsv000.gz", REDFIN_SCHEMA)
+    with gzip.open(f"{scratch}/tracker.tsv000.gz", "wt") as f:
+        f.write(TRACKER_TSV)
+    df = text.read_gzip_tsv(spark, f"{scratch}/tracker.tsv000.gz", TRACKER_SCHEMA)
     df = df.withColumn("period_duration", F.lit(30).cast("long"))
     assert rows_of(sales.sales_by_zip_year(df)) == [
         (601, 2021, 200.0, 120.0, 20.0, 6.0, 1.0, 8.0, 0.0, 0.75),
@@ -199,7 +199,7 @@ def test_region_without_separator_fails(spark):
         sales.sales_by_zip_year(df).collect()
 
 
-def zillow(spark, extra=None):
+def home_value_index(spark, extra=None):
     ids = "RegionID bigint, SizeRank bigint, RegionName bigint, RegionType string, StateName string, State string, City string, Metro string, CountyName string"
     months = ["zhvi_2021_11_30", "zhvi_2021_12_31", "zhvi_2022_01_31"]
     schema = ids + "".join(f", {m} double" for m in months) + (f", {extra} double" if extra else "")
@@ -214,22 +214,22 @@ def zillow(spark, extra=None):
 
 
 def test_home_value_by_zip_year(spark):
-    assert rows_of(home_values.home_value_by_zip_year(zillow(spark))) == [(601, 2021, 150.0), (10001, 2022, 700.0)]
+    assert rows_of(home_values.home_value_by_zip_year(home_value_index(spark))) == [(601, 2021, 150.0), (10001, 2022, 700.0)]
 
 
 def test_zip_metro_lookup(spark):
-    assert rows_of(home_values.zip_metro_lookup(zillow(spark))) == [
+    assert rows_of(home_values.zip_metro_lookup(home_value_index(spark))) == [
         (601, "Alpha", "Alpha-Beta, NY", "A County", dt.date(2021, 11, 30), 100.0),
         (10001, "Gamma", None, "G County", dt.date(2022, 1, 31), 700.0),
     ]
 
 
 def test_lookup_prefers_first_ranked_row_with_a_value(spark):
-    hvi = zillow(spark).unionByName(
+    hvi = home_value_index(spark).unionByName(
         spark.createDataFrame(
             [(9, -1, 10001, "zip", "NY", "NY", "Other", "M", "C", None, None, None),
              (8, 5, 601, "zip", "NY", "NY", "Later", "M2", "C2", 5.0, None, None)],
-            zillow(spark).schema,
+            home_value_index(spark).schema,
         )
     )
     out = {r.zip: r for r in home_values.zip_metro_lookup(hvi).collect()}
@@ -237,7 +237,7 @@ def test_lookup_prefers_first_ranked_row_with_a_value(spark):
 
 
 def test_gap_report(spark):
-    out = {r.RegionID: r for r in home_values.home_value_gap_report(zillow(spark)).collect()}
+    out = {r.RegionID: r for r in home_values.home_value_gap_report(home_value_index(spark)).collect()}
     assert (out[1].observed_months, out[1].gap_months, out[1].last_date) == (2, 0, dt.date(2021, 12, 31))
     assert (out[2].first_date, out[2].observed_months, out[2].gap_months) == (dt.date(2022, 1, 31), 1, 0)
     assert (out[3].first_date, out[3].observed_months, out[3].gap_months) == (None, 0, 0)
@@ -245,10 +245,10 @@ def test_gap_report(spark):
 
 def test_column_not_a_month_fails(spark):
     with pytest.raises(ValueError, match="not a zhvi_YYYY_MM_DD"):
-        home_values.home_value_by_zip_year(zillow(spark, extra="bonus"))
+        home_values.home_value_by_zip_year(home_value_index(spark, extra="bonus"))
 
 
-GEONAMES = [
+POSTAL_ROWS = [
     ["US", "00601", "Alpha", "New York", "NY", "A", "1", "", "", "40.5", "-73.25", "4"],
     ["US", "00601", "Alpha East", "New York", "NY", "A", "1", "", "", "40.75", "-73.0", ""],
     ["US", "10001", "Gamma", "New York", "NY", "G", "2", "", "", "40.25", "-74.0", "4"],
@@ -268,10 +268,10 @@ def postal_archive(folder: str, rows, members: int = 1) -> str:
 
 def test_zipcode_table_from_zipped_headerless_file(spark, scratch):
     raw = archives.read_zipped_delimited(
-        spark, postal_archive(f"{scratch}/p", GEONAMES), POSTAL_CODES, sep="\t", header=False, quoting=False
+        spark, postal_archive(f"{scratch}/p", POSTAL_ROWS), POSTAL_CODES, sep="\t", header=False, quoting=False
     )
     t6 = postal.us_postal_codes(raw)
-    t8 = fact.zipcode_table(t6, home_values.zip_metro_lookup(zillow(spark)))
+    t8 = fact.zipcode_table(t6, home_values.zip_metro_lookup(home_value_index(spark)))
     assert rows_of(t8) == sorted([
         (601, "Alpha", "NY", 40.5, -73.25, 4.0, "Alpha-Beta, NY", "A County"),
         (601, "Alpha East", "NY", 40.75, -73.0, None, "Alpha-Beta, NY", "A County"),
@@ -283,7 +283,7 @@ def test_zipcode_table_from_zipped_headerless_file(spark, scratch):
 
 @pytest.mark.parametrize("width", [11, 13])
 def test_headerless_width_other_than_twelve_fails(spark, scratch, width):
-    rows = [r[:width] + [""] * (width - len(r)) for r in GEONAMES]
+    rows = [r[:width] + [""] * (width - len(r)) for r in POSTAL_ROWS]
     folder = postal_archive(f"{scratch}/w{width}", rows)
     with pytest.raises(Exception, match="fields"):
         archives.read_zipped_delimited(spark, folder, POSTAL_CODES, sep="\t", header=False, quoting=False).collect()
@@ -291,7 +291,7 @@ def test_headerless_width_other_than_twelve_fails(spark, scratch, width):
 
 @pytest.mark.parametrize("members", [0, 2])
 def test_archive_must_hold_one_member(spark, scratch, members):
-    folder = postal_archive(f"{scratch}/m{members}", GEONAMES, members)
+    folder = postal_archive(f"{scratch}/m{members}", POSTAL_ROWS, members)
     with pytest.raises(Exception, match="exactly one member"):
         archives.read_zipped_delimited(spark, folder, POSTAL_CODES, sep="\t", header=False, quoting=False).collect()
 
@@ -302,11 +302,11 @@ def test_house_price_table_golden(spark, scratch, t1_inputs):
     import gzip
 
     with gzip.open(gz, "wt") as f:
-        f.write(REDFIN)
-    t3 = sales.sales_by_zip_year(text.read_gzip_tsv(spark, gz, REDFIN_SCHEMA).withColumn("period_duration", F.lit(30).cast("long")))
-    lm = text.read_delimited(spark, write(f"{scratch}/realtor.csv", REALTOR), LISTING_METRICS_USED, with_position=True)
+        f.write(TRACKER_TSV)
+    t3 = sales.sales_by_zip_year(text.read_gzip_tsv(spark, gz, TRACKER_SCHEMA).withColumn("period_duration", F.lit(30).cast("long")))
+    lm = text.read_delimited(spark, write(f"{scratch}/listings.csv", LISTINGS_CSV), LISTING_METRICS_USED, with_position=True)
     t2 = listings.listings_by_zip_year(lm, FILE, POS)
-    t4 = home_values.home_value_by_zip_year(zillow(spark))
+    t4 = home_values.home_value_by_zip_year(home_value_index(spark))
     t7 = fact.house_price_table(t1, t3, t2, t4)
     assert len(t7.columns) == 28
     got = rows_of(t7, ["zip", "year", "VALUE_count_uad", "inventory_redfin", "pending_list_count_realtor", "zhvi_usd_dominated_zillow"])
