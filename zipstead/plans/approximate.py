@@ -72,10 +72,11 @@ def heavy_hitter_regions(tracker: DataFrame, min_share: float = 0.01) -> DataFra
 
     Rows per region are counted with map-side pre-aggregation (one partial
     count per region and partition crosses the shuffle); the total is a
-    scalar subquery over the same table.
+    scalar subquery summing those counts, which reuses the same shuffle
+    instead of scanning the table again.
     """
-    total = tracker.select(F.count(F.lit(1))).scalar()
     counts = tracker.groupBy("region").agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
     hot = counts.where(F.col("_rows") >= F.lit(min_share) * total)
     return hot.select(
         "region",
