@@ -35,3 +35,21 @@ def test_odd_sample_matches_sql(spark, odd, duck, name):
 def test_odd_listing_rows_fail_the_job(spark, odd, name):
     with pytest.raises(Exception, match="postal_code"):
         getattr(jobs, name)(spark, odd).collect()
+
+
+def test_failing_rows_are_quarantined_and_stop_a_validated_build(spark, odd, scratch):
+    from zipstead.plans import flows, quality
+    from zipstead.sources.tables import LandingFolder
+
+    s = LandingFolder(spark, odd)
+    args = (s.listings, s.tracker, s.postal, s.appraisals, s.tract_map, s.tract_zip)
+    report = {(r.table_name, r.check_name): r.failing_rows for r in quality.source_key_validation(*args).collect()}
+    quality.quarantine_failing_rows(*args, quarantine_root=f"{scratch}/q")
+    held = spark.read.parquet(f"{scratch}/q/listing_metrics")
+    assert held.where("check = 'postal_code_format'").count() == report[("listing_metrics", "postal_code_format")] > 0
+    src = flows.Sources(*[s.appraisals, s.tract_map, s.tract_zip, s.listings, s.tracker, s.home_values, s.postal])
+    with pytest.raises(ValueError, match="postal_code_format"):
+        flows.build_house_price_tables(spark, src, f"{scratch}/out", validate=True)
+    import os
+
+    assert not os.path.exists(f"{scratch}/out")
