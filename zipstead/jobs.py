@@ -114,6 +114,14 @@ def sales_by_zip_type_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_zip_type_year(_src(spark, source_dir).tracker)
 
 
+def sales_by_zip_duration_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.sales_by_zip_duration_year(_src(spark, source_dir).tracker)
+
+
+def zipcode_dimension_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fact.zipcode_dimension_unique(zipcode_table(spark, source_dir))
+
+
 def manifest_file_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing_plans.manifest_file_names(_src(spark, source_dir).manifest)
 

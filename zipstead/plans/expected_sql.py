@@ -142,6 +142,11 @@ SELECT zip, property_type, year(period_end) AS year, {_SALES_AGGS}
 FROM ({TRACKER_ROWS_CLEAN}) GROUP BY 1, 2, 3
 """
 
+SALES_BY_ZIP_DURATION_YEAR = f"""
+SELECT zip, period_duration, year(period_end) AS year, {_SALES_AGGS}
+FROM ({TRACKER_ROWS_CLEAN}) WHERE period_duration IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 DISTINCT_TRACKER_ROWS = "SELECT DISTINCT * FROM market_tracker"
 
 HOME_VALUES_LONG = """
@@ -202,6 +207,17 @@ SELECT p.zip, p.city, p.state, p.latitude, p.longitude, p.accuracy, m.metro, m.c
 FROM ({US_POSTAL_CODES}) p LEFT JOIN ({ZIP_METRO_LOOKUP}) m ON p.zip = m.zip
 """
 
+ZIPCODE_DIMENSION_UNIQUE = f"""
+WITH z AS ({ZIPCODE_TABLE}),
+p AS (SELECT zip, city, state, count(*) AS n FROM z GROUP BY zip, city, state),
+r AS (SELECT *, row_number() OVER (PARTITION BY zip ORDER BY n DESC, city NULLS FIRST, state NULLS FIRST) AS rn,
+             count(*) OVER (PARTITION BY zip) AS place_count FROM p),
+c AS (SELECT zip, avg(latitude) AS latitude, avg(longitude) AS longitude, max(metro) AS metro, max(county) AS county
+      FROM z GROUP BY zip)
+SELECT r.zip, r.city, r.state, c.latitude, c.longitude, c.metro, c.county, r.place_count
+FROM r JOIN c ON r.zip = c.zip WHERE r.rn = 1
+"""
+
 MANIFEST_TARGETS = """
 SELECT entry_id, url, file_name, folder || '/' || file_name AS target_path FROM (
   SELECT entry_id, url, folder,
@@ -410,6 +426,8 @@ BY_JOB = {
     "tracker_rows_clean": TRACKER_ROWS_CLEAN,
     "distinct_tracker_rows": DISTINCT_TRACKER_ROWS,
     "sales_by_zip_type_year": SALES_BY_ZIP_TYPE_YEAR,
+    "sales_by_zip_duration_year": SALES_BY_ZIP_DURATION_YEAR,
+    "zipcode_dimension_unique": ZIPCODE_DIMENSION_UNIQUE,
     "manifest_file_names": MANIFEST_FILE_NAMES,
     "pending_downloads": PENDING_DOWNLOADS,
     "source_coverage_by_year": SOURCE_COVERAGE_BY_YEAR,

@@ -10,6 +10,7 @@ shuffle of its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zipstead.operators import enrich, outer_join_all, suffix_columns
 from zipstead.schemas import FACT_COLUMNS, ZIPCODE_COLUMNS
@@ -35,6 +36,29 @@ def house_price_table(
     return outer_join_all(tagged, KEYS).select(*FACT_COLUMNS)
 
 
+def zipcode_dimension_unique(zipcode_rows: DataFrame) -> DataFrame:
+    """One row per ZIP of the ZIP dimension, for joins that need a unique key.
+
+    The place is the ZIP's most frequent (city, state) record, ties going
+    to the smaller city and state; coordinates are the mean over the ZIP's
+    records and ``place_count`` counts its distinct places.  Metro and county
+    come with the ZIP and are the same on all its records.
+    """
+    places = zipcode_rows.groupBy("zip", "city", "state").agg(F.count(F.lit(1)).alias("_n"))
+    best = places.groupBy("zip").agg(
+        F.min_by(F.struct("city", "state"), F.struct((-F.col("_n")).alias("n"), "city", "state")).alias("_p"),
+        F.count(F.lit(1)).alias("place_count"),
+    )
+    per_zip = zipcode_rows.groupBy("zip").agg(
+        F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"),
+        F.max("metro").alias("metro"), F.max("county").alias("county"),
+    )
+    return best.join(per_zip, "zip").select(
+        "zip", F.col("_p.city").alias("city"), F.col("_p.state").alias("state"),
+        "latitude", "longitude", "metro", "county", "place_count",
+    )
+
+
 def zipcode_table(us_postal: DataFrame, metro_lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
     """US postal records with metro and county from the home value lookup.
 

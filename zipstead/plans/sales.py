@@ -46,6 +46,18 @@ def sales_by_zip_type_year(tracker: DataFrame) -> DataFrame:
     return out.select("zip", "property_type", "year", *SALES_COLUMNS)
 
 
+def sales_by_zip_duration_year(tracker: DataFrame) -> DataFrame:
+    """One row per ZIP, period duration (7, 30 or 90 days) and year.
+
+    Pooling durations adds overlapping periods together (a 90-day period
+    repeats three 30-day ones); keeping them apart gives sums that can be
+    compared across years.
+    """
+    rows = tracker_rows_clean(tracker)
+    out = yearly_rollup(rows, ["zip", "period_duration"], "period_end", SALES_ROLLUP)
+    return out.select("zip", "period_duration", "year", *SALES_COLUMNS)
+
+
 def distinct_tracker_rows(tracker: DataFrame) -> DataFrame:
     """The tracker without rows delivered twice (all columns compared)."""
     return distinct_rows(tracker)
