@@ -90,3 +90,18 @@ def test_fact_keys_unique_and_cover_all_sources(spark, sf01):
 
 def test_zipcode_table_keeps_postal_rows(spark, sf01):
     assert jobs.zipcode_table(spark, sf01).count() == jobs.us_postal_codes(spark, sf01).count()
+
+
+def test_dimension_and_summary_row_lookups_are_broadcast(spark, sf01):
+    zipcodes = plan(jobs.zipcode_table(spark, sf01))
+    assert "BroadcastHashJoin" in zipcodes and "SortMergeJoin" not in zipcodes
+    listing = plan(jobs.listing_rows_clean(spark, sf01))
+    assert "BroadcastHashJoin" in listing and "SortMergeJoin" not in listing
+
+
+def test_rollups_pre_aggregate_before_the_shuffle(spark, sf01):
+    for name in ["sales_by_zip_year", "listings_by_zip_year", "home_value_by_zip_year"]:
+        text = plan(getattr(jobs, name)(spark, sf01))
+        tree = text.split("\n\n")[0]
+        shuffles = tree.count("- Exchange (")
+        assert "partial_" in text and shuffles == (2 if name == "listings_by_zip_year" else 1), tree
