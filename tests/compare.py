@@ -15,6 +15,7 @@ RAW_TABLES = [
 SPARK_TO_DUCK = {
     "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "date": "DATE",
     "timestamp": "TIMESTAMP WITH TIME ZONE", "boolean": "BOOLEAN", "int": "INTEGER",
+    "array<string>": "VARCHAR[]",
 }
 
 

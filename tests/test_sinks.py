@@ -118,3 +118,13 @@ def test_upsert_inserts_updates_and_keeps(spark, scratch, fact4):
     keys = [(r.zip, r.year) for r in once]
     assert len(keys) == len(set(keys)) == 5
     assert {r.zip: r.homes_sold_redfin for r in once}[601] == 0.0
+
+
+def test_table_changes_compare_nulls_safely(spark):
+    from zipstead.plans.changes import table_changes
+
+    schema = "zip bigint, year bigint, a double, b double"
+    old = spark.createDataFrame([(1, 2020, None, 1.0), (2, 2020, 2.0, 2.0), (3, 2020, 3.0, None)], schema)
+    new = spark.createDataFrame([(1, 2020, None, 1.0), (2, 2020, 2.5, None), (4, 2020, 4.0, 4.0)], schema)
+    got = sorted((r.zip, r.change, r.changed_columns) for r in table_changes(old, new, ["zip", "year"]).collect())
+    assert got == [(2, "changed", ["a", "b"]), (3, "removed", None), (4, "added", None)]
