@@ -316,3 +316,10 @@ def test_house_price_table_golden(spark, scratch, t1_inputs):
         (35004, 2021, 7.0, None, None, None),
         (94110, 2020, None, 6.0, None, None),
     ]
+
+
+def test_line_breaks_inside_quoted_fields(spark, scratch):
+    body = 'k,note\n1,"first line\nsecond line"\n2,plain\n'
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("note", T.StringType())])
+    rows = rows_of(text.read_delimited(spark, write(f"{scratch}/notes.csv", body), schema, multi_line=True))
+    assert rows == [(1, "first line\nsecond line"), (2, "plain")]
