@@ -31,7 +31,7 @@ from zipstead.operators.joins import (
     outer_join_all,
 )
 from zipstead.operators.order import KEPT, drop_last_row_per_file, keep_first, keep_first_by_window, number_lines
-from zipstead.operators.reshape import sort_by_keys, unpivot_columns
+from zipstead.operators.reshape import sort_by_keys, unpivot_columns, unpivot_dates
 
 __all__ = [
     "BROADCAST_MAX_ROWS",
@@ -64,5 +64,6 @@ __all__ = [
     "suffix_columns",
     "sum_or_zero",
     "unpivot_columns",
+    "unpivot_dates",
     "yearly_rollup",
 ]

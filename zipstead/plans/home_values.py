@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipstead.functions import year_of
-from zipstead.operators import keep_first
+from zipstead.operators import keep_first, unpivot_dates
 from zipstead.schemas import HOME_VALUE_COLUMN, HOME_VALUE_ID_COLUMNS
 
 # Month columns are named zhvi_ plus the month-end date as YYYY_MM_DD.
@@ -63,10 +63,7 @@ def _month_cells(hvi: DataFrame, ids: list[str]) -> DataFrame:
     months = month_columns(hvi)
     if not months:
         return hvi.select(*ids, F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias(HOME_VALUE_COLUMN)).limit(0)
-    values, dates = _months_array(months)
-    cells = hvi.select(*ids, F.posexplode(values).alias("_pos", HOME_VALUE_COLUMN))
-    cells = cells.where(_present(F.col(HOME_VALUE_COLUMN)))
-    return cells.select(*ids, dates[F.col("_pos")].alias("date"), HOME_VALUE_COLUMN)
+    return unpivot_dates(hvi, ids, months, "date", HOME_VALUE_COLUMN)
 
 
 def home_values_long(hvi: DataFrame) -> DataFrame:
