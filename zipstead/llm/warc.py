@@ -201,12 +201,12 @@ def plan_revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:
     """``key``, digest and refers_to of each page that repeats the payload of another.
 
     The smallest key among equal payloads is the original.  Payloads under
-    REVISIT_BYTES bytes, and all equal payloads without any key, are originals.
+    REVISIT_BYTES bytes and pages without a key repeat nothing.
     """
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
-    digests = pages.where(F.octet_length(body) >= REVISIT_BYTES).select(F.col(key), F.sha2(body, 256).alias("digest"))
+    digests = pages.where(F.col(key).isNotNull() & (F.octet_length(body) >= REVISIT_BYTES)).select(F.col(key), F.sha2(body, 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min(key).alias("refers_to"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    found = digests.join(originals, "digest").where(~F.col(key).eqNullSafe(F.col("refers_to")) & F.col("refers_to").isNotNull())
+    found = digests.join(originals, "digest").where(F.col(key) != F.col("refers_to"))
     return found.select(key, "digest", "refers_to").distinct()
 
 
@@ -226,14 +226,14 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     path = new_path(spark, "archives")
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("none")))
     body = F.coalesce("html", F.lit("")).cast("binary")
-    revisits = plan_revisits(pages, "page_id", "html").select(F.col("page_id").alias("_page"), F.col("digest").alias("_same"), "refers_to")
+    # The join and the window share their keys, so the payloads are shuffled once.
     rows = pages.select("page_id", "url", body.alias("body"), F.sha2(body, 256).alias("digest")).join(
-        revisits, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_same")), "left"
+        plan_revisits(pages, "page_id", "html"), ["page_id", "digest"], "left"
     )
-    copy = F.row_number().over(Window.partitionBy("page_id").orderBy("digest"))
+    copy = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url"))
     write_archives(
         rows.select(
-            F.concat(name("page_id"), F.lit(":"), copy.cast("string")).alias("record_id"), F.col("url").alias("uri"), "digest",
+            F.concat_ws(":", name("page_id"), copy.cast("string"), "digest").alias("record_id"), F.col("url").alias("uri"), "digest",
             F.when(F.col("refers_to").isNotNull(), name("refers_to")).alias("refers_to"),
             F.when(F.col("refers_to").isNull(), F.col("body")).alias("body"),
         ),
