@@ -96,12 +96,39 @@ def test_publish_copies_missing_snapshots_once(spark, scratch, fact4):
     snapshots.write_snapshot(fact4, local, "zip_uad_table", AT + dt.timedelta(seconds=1))
     snapshots.write_snapshot(fact4.limit(1), bucket, "zip_uad_table", AT - dt.timedelta(days=1))
     assert len(snapshots.publish_table(spark, local, "zip_uad_table", bucket)) == 2
-    assert snapshots.publish_table(spark, local, "zip_uad_table", bucket) == []
+    assert len(snapshots.publish_table(spark, local, "zip_uad_table", bucket)) == 2
     out = read_snapshots(spark, bucket, "zip_uad_table", keep_label=True)
     assert out.count() == 9
     assert not [n for n in os.listdir(f"{bucket}/zip_uad_table") if n.startswith("_staging")]
 
 
+def test_publishing_replaces_a_differing_snapshot_and_takes_empty_ones(spark, scratch, fact4):
+    local, bucket = f"{scratch}/local", f"{scratch}/bucket"
+    stamp = snapshots.write_snapshot(fact4, local, "t", AT)
+    snapshots.write_snapshot(fact4.limit(1), bucket, "t", AT)
+    empty = snapshots.write_snapshot(fact4.limit(0), local, "t", AT + dt.timedelta(seconds=1))
+    assert snapshots.publish_table(spark, local, "t", bucket) == [stamp, empty]
+    assert read_snapshots(spark, bucket, "t").count() == 4
+
+
+def test_history_has_the_columns_of_later_snapshots(spark, scratch, fact4):
+    snapshots.write_snapshot(fact4, scratch, "t", AT)
+    snapshots.write_snapshot(fact4.withColumn("added", F.lit(1)), scratch, "t", AT + dt.timedelta(seconds=1))
+    history = read_snapshots(spark, scratch, "t")
+    assert history.columns == [*fact4.columns, "added"] and history.where("added = 1").count() == 4
+
+
+def test_appended_table_can_be_merged_and_read(spark, scratch, fact4):
+    wh = f"{scratch}/wh"
+    warehouse.append_table(fact4, "t", wh)
+    for _ in range(2):
+        warehouse.upsert_table(spark, fact4, f"{wh}/t", ["zip", "year"])
+        table = warehouse.read_table(spark, "t", wh)
+        assert table.columns == fact4.columns and sorted(table.collect()) == sorted(fact4.collect())
+    warehouse.append_table(fact4, "t", wh)
+    assert warehouse.read_table(spark, "t", wh).count() == 8
+
+
 def test_upsert_inserts_updates_and_keeps(spark, scratch, fact4):
     path = f"{scratch}/wh/house_price_table"
     old = fact4.where("zip <> 94110").withColumn(

@@ -33,10 +33,11 @@ def guarded(keep: Column, expr: Column) -> Column:
 def to_long_strict(c: Column | str, label: str = "not an integer") -> Column:
     """Integer from text; the job fails on null or malformed input.
 
-    Leading zeros are dropped ('00601' gives 601).
+    Leading zeros and a zero fraction are dropped ('00601' and '601.0' give 601).
     """
     text = _col(c).cast("string")
-    return F.coalesce(F.trim(text).try_cast("long"), _fail(label, text))
+    whole = F.regexp_extract(F.trim(text), r"^([+-]?[0-9]+)(\.0*)?\z", 1)
+    return F.coalesce(whole.try_cast("long"), _fail(label, text))
 
 
 def require(c: Column | str, label: str) -> Column:
@@ -50,11 +51,16 @@ def split_token(c: Column | str, sep: str, index: int) -> Column:
     return F.split_part(_col(c), F.lit(sep), F.lit(index + 1))
 
 
+def iso_date(c: Column | str) -> Column:
+    """Date from a full ``yyyy-MM-dd`` text; null for anything else."""
+    c = _col(c)
+    return F.when(c.cast("string").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c.cast("string"), "yyyy-MM-dd"))
+
+
 def to_date_strict(c: Column | str, fmt: str | None = None, label: str = "not a date") -> Column:
     """Date from text in ``fmt`` (ISO when omitted); the job fails on bad input."""
     c = _col(c)
-    parsed = F.try_to_date(c, fmt) if fmt else F.try_to_date(c)
-    return F.coalesce(parsed, _fail(label, c))
+    return F.coalesce(F.try_to_date(c, fmt) if fmt else iso_date(c), _fail(label, c))
 
 
 def parse_year_month(c: Column | str) -> Column:

@@ -68,7 +68,7 @@ def zipcode_table(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     hvi = s.home_values
     return fact.zipcode_table(
-        postal.us_postal_codes(s.postal), home_values.zip_metro_lookup(hvi), lookup_rows=hvi.count()
+        postal.us_postal_codes(s.postal), home_values.zip_metro_lookup(hvi)
     )
 
 
@@ -172,7 +172,7 @@ def metro_year_home_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean yearly home value per metro area."""
     hvi = _src(spark, source_dir).home_values
     return analytics.metro_year_home_value(
-        home_values.home_value_by_zip_year(hvi), home_values.zip_metro_lookup(hvi), lookup_rows=hvi.count()
+        home_values.home_value_by_zip_year(hvi), home_values.zip_metro_lookup(hvi)
     )
 
 
@@ -200,7 +200,7 @@ def latest_price_per_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ZIP's latest yearly home value and its metro."""
     hvi = _src(spark, source_dir).home_values
     return analytics.latest_price_per_zip(
-        home_values.home_value_by_zip_year(hvi), home_values.zip_metro_lookup(hvi), lookup_rows=hvi.count()
+        home_values.home_value_by_zip_year(hvi), home_values.zip_metro_lookup(hvi)
     )
 
 

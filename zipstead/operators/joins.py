@@ -8,21 +8,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when its row count is known to be at most
-# this many rows; larger ones are left to a shuffle join (or to adaptive
+# A dimension is broadcast only when its plan promises at most so many bytes, or
+# its caller so many rows; larger ones are left to a shuffle join (or to adaptive
 # execution, which may still broadcast them once their real size is known).
+BROADCAST_MAX_BYTES = 256 << 20
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when it is known to be small; runs no job.
 
-    ``rows`` is a proven upper bound on the row count (for example the row
-    count of the table the dimension was derived from, which Parquet answers
-    from file footers).  Without it the rows are counted.
+    ``rows`` is a proven upper bound on the row count, if the caller has one.
+    Otherwise the optimizer's size estimate decides: it starts from the sizes
+    of the files that ``df`` reads.
     """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+    if rows is not None:
+        return F.broadcast(df) if rows <= max_rows else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(str(size)) <= BROADCAST_MAX_BYTES else df
 
 
 def crosswalk(
@@ -32,7 +35,6 @@ def crosswalk(
     right_on: str,
     target: str,
     order: str | Sequence[str],
-    rows_bound: int | None = None,
 ) -> DataFrame:
     """Map ``df[left_on]`` through a one-to-many mapping forced to many-to-one.
 
@@ -45,8 +47,7 @@ def crosswalk(
 
     first = keep_first(mapping.select(right_on, target, *([order] if isinstance(order, str) else order)), right_on, order)
     first = first.where(F.col(target).isNotNull()).select(right_on, target)
-    bound = rows_bound if rows_bound is not None else mapping.count()
-    return df.join(broadcast_if_small(first, rows=bound), df[left_on] == first[right_on], "inner")
+    return df.join(broadcast_if_small(first), df[left_on] == first[right_on], "inner")
 
 
 def left_join_all(dfs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -74,9 +75,7 @@ def outer_join_all(dfs: Sequence[DataFrame], keys: Sequence[str], unique_keys: b
     return union.groupBy(*keys).agg(*[F.max(f"`{c}`").alias(c) for c in value_cols])
 
 
-def enrich(
-    df: DataFrame, lookup: DataFrame, key: str, columns: Sequence[str], rows_bound: int | None = None
-) -> DataFrame:
+def enrich(df: DataFrame, lookup: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Left join of ``columns`` from a lookup with unique ``key``; unmatched rows stay."""
     small = lookup.select(key, *columns)
-    return df.join(broadcast_if_small(small, rows=rows_bound), on=key, how="left")
+    return df.join(broadcast_if_small(small), on=key, how="left")

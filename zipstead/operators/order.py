@@ -59,7 +59,7 @@ def drop_last_row_per_file(df: DataFrame, file_col: str, pos_col: str) -> DataFr
     """
     last = df.groupBy(file_col).agg(F.max(pos_col).alias("_last_pos"))
     try:
-        n_files = len(df.inputFiles())
+        n_files = len(df.inputFiles()) or None  # a streaming batch names no files
     except Exception:
         n_files = None
     joined = df.join(broadcast_if_small(last, rows=n_files), on=file_col, how="left")

@@ -48,11 +48,11 @@ def state_year_sales_summary(us_postal: DataFrame, sales: DataFrame) -> DataFram
 
 
 def metro_year_home_value(
-    home_values: DataFrame, metro_lookup: DataFrame, lookup_rows: int | None = None
+    home_values: DataFrame, metro_lookup: DataFrame
 ) -> DataFrame:
     """Mean yearly home value per metro over the ZIPs the lookup places in it."""
     metros = metro_lookup.where(F.col("metro").isNotNull()).select("zip", "metro")
-    joined = home_values.join(broadcast_if_small(metros, rows=lookup_rows), on="zip", how="inner")
+    joined = home_values.join(broadcast_if_small(metros), on="zip", how="inner")
     return joined.groupBy("metro", "year").agg(
         F.count(F.lit(1)).alias("zip_count"), F.avg(HOME_VALUE_COLUMN).alias("mean_zhvi")
     )
@@ -110,13 +110,13 @@ def top_appreciating_zips(home_values: DataFrame, start: int = 2019, end: int =
     return ranked.select("rank", "zip", f"zhvi_{start}", f"zhvi_{end}", "growth")
 
 
-def latest_price_per_zip(home_values: DataFrame, metro_lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+def latest_price_per_zip(home_values: DataFrame, metro_lookup: DataFrame) -> DataFrame:
     """Each ZIP's latest yearly home value and its metro."""
     latest = home_values.groupBy("zip").agg(
         F.max_by(F.struct(F.col("year").alias("y"), F.col(HOME_VALUE_COLUMN).alias("v")), F.col("year")).alias("_l")
     )
     latest = latest.select("zip", F.col("_l.y").alias("latest_year"), F.col("_l.v").alias(HOME_VALUE_COLUMN))
     metros = metro_lookup.select("zip", "metro")
-    return latest.join(broadcast_if_small(metros, rows=lookup_rows), on="zip", how="left").select(
+    return latest.join(broadcast_if_small(metros), on="zip", how="left").select(
         "zip", "latest_year", HOME_VALUE_COLUMN, "metro"
     )

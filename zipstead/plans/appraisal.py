@@ -41,7 +41,7 @@ def first_zip_per_tract(tract_zip: DataFrame) -> DataFrame:
     return keep_first(rows, "tract", "line_no")
 
 
-def tract20_to_zip(tract_map: DataFrame, tract_zip: DataFrame, rows_bound: int | None = None) -> DataFrame:
+def tract20_to_zip(tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:
     """Each 2020 tract mapped to one ZIP through its 2010 tract.
 
     Only tracts that map all the way appear: the first relationship row must
@@ -49,15 +49,13 @@ def tract20_to_zip(tract_map: DataFrame, tract_zip: DataFrame, rows_bound: int |
     """
     to_2010 = first_tract_mapping(tract_map).where(F.col("GEOID_TRACT_10").isNotNull())
     to_zip = first_zip_per_tract(tract_zip).where(F.col("zip").isNotNull()).select("tract", "zip")
-    bound = rows_bound if rows_bound is not None else tract_zip.count()
-    joined = to_2010.join(broadcast_if_small(to_zip, rows=bound), to_2010.GEOID_TRACT_10 == to_zip.tract)
+    joined = to_2010.join(broadcast_if_small(to_zip), to_2010.GEOID_TRACT_10 == to_zip.tract)
     return joined.select("GEOID_TRACT_20", "GEOID_TRACT_10", "zip")
 
 
 def _mapped(uad: DataFrame, tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:
     mapping = tract20_to_zip(tract_map, tract_zip)
-    bound = tract_map.count()
-    return uad.join(broadcast_if_small(mapping, rows=bound), uad.TRACT == mapping.GEOID_TRACT_20, "inner")
+    return uad.join(broadcast_if_small(mapping), uad.TRACT == mapping.GEOID_TRACT_20, "inner")
 
 
 def _used_rows(uad: DataFrame, purpose: bool) -> DataFrame:
@@ -127,10 +125,10 @@ def appraisal_drop_report(uad: DataFrame, tract_map: DataFrame, tract_zip: DataF
     to_2010 = first_tract_mapping(tract_map).select("GEOID_TRACT_20", "GEOID_TRACT_10")
     to_zip = first_zip_per_tract(tract_zip).select(F.col("tract").alias("_t10"), F.col("zip").alias("_zip"))
     looked = uad.join(
-        broadcast_if_small(to_2010, rows=tract_map.count()), uad.TRACT == to_2010.GEOID_TRACT_20, "left"
+        broadcast_if_small(to_2010), uad.TRACT == to_2010.GEOID_TRACT_20, "left"
     )
     looked = looked.join(
-        broadcast_if_small(to_zip, rows=tract_zip.count()), looked.GEOID_TRACT_10 == to_zip._t10, "left"
+        broadcast_if_small(to_zip), looked.GEOID_TRACT_10 == to_zip._t10, "left"
     )
     conds = [
         F.lit(True),

@@ -59,13 +59,13 @@ def zipcode_dimension_unique(zipcode_rows: DataFrame) -> DataFrame:
     )
 
 
-def zipcode_table(us_postal: DataFrame, metro_lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+def zipcode_table(us_postal: DataFrame, metro_lookup: DataFrame) -> DataFrame:
     """US postal records with metro and county from the home value lookup.
 
     The output has exactly the postal rows; ZIPs absent from the lookup get
     null metro and county.  The lookup has one row per ZIP of the home value
     index, so ``lookup_rows`` (that index's row count) bounds it for broadcast.
     """
-    return enrich(us_postal, metro_lookup, "zip", ["metro", "county"], rows_bound=lookup_rows).select(
+    return enrich(us_postal, metro_lookup, "zip", ["metro", "county"]).select(
         *ZIPCODE_COLUMNS
     )

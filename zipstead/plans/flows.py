@@ -32,6 +32,7 @@ from zipstead.schemas import (
 from zipstead.sources import archives, text, workbook
 from zipstead.sinks.snapshots import publish_table, snapshot_path, snapshot_stamp, write_snapshot
 from zipstead.sinks.warehouse import load_warehouse, read_table
+from zipstead.sources.landing import list_landed_files
 from zipstead.sources.snapshots import read_snapshots
 
 Fetch = Callable[[Row], None]
@@ -111,9 +112,26 @@ def fetch_missing(
     if landed is None:
         landed = manifest.sparkSession.createDataFrame([], "path string")
     todo = pending_downloads(manifest, landed, presence_check).orderBy("entry_id").collect()
-    for row in todo:
+    first = {row.target_path: row for row in reversed(todo)}  # a file that two entries name is fetched once
+    fetched = sorted(first.values(), key=lambda row: row.entry_id)
+    for row in fetched:
         fetch(row)
-    return [r.entry_id for r in todo]
+    return [row.entry_id for row in fetched]
+
+
+def fetch_then_read(
+    spark: SparkSession, manifest: DataFrame, landing: str, files: DeliveredFiles, fetch: Fetch, presence_check: bool = True
+) -> Sources:
+    """The sources read from a landing area, after fetching what it lacks.
+
+    ``files`` may name files that do not exist yet: they are read only after
+    ``fetch`` has put them there.  Without ``presence_check`` every file is
+    fetched again.  The entries fetched are listed in ``fetched``.
+    """
+    fetched = fetch_missing(manifest, list_landed_files(spark, landing), fetch, presence_check=presence_check)
+    sources = read_delivered(spark, files)
+    sources.fetched += fetched
+    return sources
 
 
 def _saved_count(spark: SparkSession, root: str, table: str, stamp: str) -> int:
@@ -134,7 +152,7 @@ def appraisal_table_etl(
 
 def build_house_price_tables(
     spark: SparkSession, src: Sources, out_root: str, fetch: Fetch | None = None,
-    at: dt.datetime | str | None = None, validate: bool = False,
+    at: dt.datetime | str | None = None, validate: bool = False, presence_check: bool = True,
 ) -> DataFrame:
     """Build and save the appraisal table, the fact table and the ZIP dimension.
 
@@ -144,7 +162,7 @@ def build_house_price_tables(
     stops the build before anything is written.  Returns one row per saved
     table with its row count.
     """
-    src.fetched += fetch_missing(src.manifest, src.landed, fetch)
+    src.fetched += fetch_missing(src.manifest, src.landed, fetch, presence_check=presence_check)
     if validate:
         raise_on_format_failures(source_key_validation(
             src.listings, src.tracker, src.postal, src.appraisals, src.tract_map, src.tract_zip
@@ -163,7 +181,6 @@ def build_house_price_tables(
     t8 = fact.zipcode_table(
         postal.us_postal_codes(src.postal),
         home_values.zip_metro_lookup(src.home_values),
-        lookup_rows=src.home_values.count(),
     )
     write_snapshot(t8, out_root, ZIPCODE_TABLE, stamp)
     counts = [(t, _saved_count(spark, out_root, t, stamp)) for t in (APPRAISAL_TABLE, FACT_TABLE, ZIPCODE_TABLE)]

@@ -70,11 +70,9 @@ def tracker_update_lag_by_year(tracker: DataFrame) -> DataFrame:
     update's instant minus those of the period end date, so it does not
     depend on the session time zone.
     """
-    end = F.try_to_date("period_end")
+    end = to_date_strict("period_end", label="period_end is not a date")
     lag = (F.floor(F.unix_seconds("last_updated") / F.lit(86400)) - F.unix_date(end)).cast("long")
-    rows = tracker.select(F.year(end).cast("long").alias("year"), lag.alias("lag_days")).where(
-        F.col("year").isNotNull()
-    )
+    rows = tracker.select(F.year(end).cast("long").alias("year"), lag.alias("lag_days"))
     return rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.avg("lag_days").alias("mean_lag_days"),

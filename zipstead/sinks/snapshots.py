@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zipstead.sinks import storage
 
@@ -50,30 +49,16 @@ def snapshot_stamps(spark: SparkSession, root: str, table: str) -> list[str]:
 
 
 def publish_table(spark: SparkSession, src_root: str, table: str, dest_root: str) -> list[str]:
-    """Copy the snapshots of ``src_root/table`` missing at ``dest_root/table``.
+    """Copy all snapshots of ``src_root/table`` to ``dest_root/table``.
 
-    The copy keeps the relative path ``table/snapshot=<stamp>``.  Snapshots
-    already at the destination (stamps name immutable content) and any other
-    snapshots there are left as they are, so publishing again adds nothing.
-    All missing snapshots are copied by one job into a staging folder and
-    then moved into place one folder at a time.  Returns the copied stamps.
+    The copy keeps the relative path ``table/snapshot=<stamp>`` and replaces
+    what the destination holds under the same stamp; other snapshots there are
+    left as they are.  So publishing again adds nothing.  Each snapshot is
+    written by Spark's overwriting writer, which an object store commits file
+    by file.  Returns the copied stamps.
     """
-    have = set(snapshot_stamps(spark, dest_root, table))
-    missing = [s for s in snapshot_stamps(spark, src_root, table) if s not in have]
-    if not missing:
-        return []
-    src = table_folder(src_root, table)
-    data = (
-        spark.read.option("basePath", src)
-        .parquet(*[snapshot_path(src_root, table, s) for s in missing])
-        .withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("string"))
-    )
-    dest = table_folder(dest_root, table)
-    staging = storage.staging_path(dest)
-    try:
-        data.write.partitionBy(SNAPSHOT).parquet(staging)
-        for stamp in missing:
-            storage.rename(spark, f"{staging}/{SNAPSHOT}={stamp}", snapshot_path(dest_root, table, stamp))
-    finally:
-        storage.remove_own_staging(spark, staging)
-    return missing
+    stamps = snapshot_stamps(spark, src_root, table)
+    for stamp in stamps:
+        data = spark.read.parquet(snapshot_path(src_root, table, stamp))
+        data.write.mode("overwrite").parquet(snapshot_path(dest_root, table, stamp))
+    return stamps

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zipstead.schemas import HOME_VALUE_ID_COLUMNS, HOME_VALUE_IDS, RAW_SCHEMAS
 
@@ -39,6 +40,15 @@ def with_parquet_position(df: DataFrame) -> DataFrame:
     )
 
 
+def stage_delivered(df: DataFrame, folder: str, name: str) -> None:
+    """Store delivered rows as the Parquet dataset of a source, with the file and position columns they carry.
+
+    Text readers attach both.  Later reads then know which rows were delivered
+    together and in what order, whatever part files hold them.
+    """
+    df.select("*", *[F.col(c) for c in (FILE, POS) if c not in df.columns]).write.parquet(table_path(folder, name))
+
+
 def read_home_value_index(spark: SparkSession, path: str) -> DataFrame:
     """The wide home value index; its month columns are discovered from the file."""
     df = spark.read.parquet(path)
@@ -92,7 +102,21 @@ class LandingFolder:
 
     @property
     def listings(self) -> DataFrame:
-        return self.table("listing_metrics", with_position=True)
+        """The listing rows with their delivered file and position in it.
+
+        A dataset staged by :func:`stage_delivered` names them itself.  Any other
+        dataset is one delivered file, however many part files hold it: the parts
+        follow each other by name.
+        """
+        path = table_path(self.folder, "listing_metrics")
+        stored = self.spark.read.parquet(path).schema
+        if {FILE, POS} <= set(stored.names):
+            staged = T.StructType([*RAW_SCHEMAS["listing_metrics"].fields, stored[FILE], stored[POS]])
+            return self.spark.read.schema(staged).parquet(path)
+        dataset = F.regexp_replace("_metadata.file_path", r"/[^/]*$", "")
+        return self.table("listing_metrics").select(
+            "*", dataset.alias(FILE), F.struct("_metadata.file_name", "_metadata.row_index").alias(POS)
+        )
 
     @property
     def tracker(self) -> DataFrame:
