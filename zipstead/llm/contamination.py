@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from zipstead.llm.words import text_groups
+
 Q = 16
 #: Edits allowed per character of an item, as far as the q-gram bound stays positive.
 EDIT_RATE = 0.08
@@ -174,17 +176,6 @@ def _passes(benchmark: DataFrame, key: str, text: str) -> Iterator[Items]:
         yield Items(part)
 
 
-def _groups(texts: list[str | None]) -> Iterator[tuple[int, list[str | None]]]:
-    first, size = 0, 0
-    for i, t in enumerate(texts):
-        size += len(t or "")
-        if size > _CHUNK:
-            yield first, texts[first : i + 1]
-            first, size = i + 1, 0
-    if first < len(texts):
-        yield first, texts[first:]
-
-
 def find_items(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id", item_key: str = "item_id", text: str = "text") -> DataFrame:
     """One row per occurrence: the document's key, item_id, start, end and edits.
 
@@ -201,7 +192,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, doc_key: str = "doc_id", i
         def run(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = batch.column(1).to_pylist()
-                hits = [(first + d, *rest) for first, group in _groups(texts) for d, *rest in items.find(group)]
+                hits = [(first + d, *rest) for first, group in text_groups(texts) for d, *rest in items.find(group)]
                 if hits:
                     rows, ids, begin, end, cost = zip(*hits)
                     ints = [pa.array(x, pa.int32()) for x in (begin, end, cost)]
@@ -222,7 +213,7 @@ def without_items(docs: DataFrame, benchmark: DataFrame, item_key: str = "item_i
             for batch in batches:
                 texts = batch.column(at).to_pylist()
                 clean = np.ones(len(texts), bool)
-                for first, group in _groups(texts):
+                for first, group in text_groups(texts):
                     for hit in items.find(group):
                         clean[first + hit[0]] = False
                 yield batch.filter(pa.array(clean))

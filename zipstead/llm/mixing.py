@@ -145,8 +145,9 @@ def interleave(
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of each document in the mix of all sources, once per reading."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
-    return interleave(docs).select("doc_id", "source", F.octet_length("text").cast("long").alias("size"), "mix.*")
+    size = F.octet_length("text").cast("long").alias("size")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text", size)
+    return interleave(docs).select("doc_id", "source", "size", "mix.*")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

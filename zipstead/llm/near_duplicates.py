@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zipstead.llm.components import components
-from zipstead.llm.storage import saved
-from zipstead.llm.words import find_words, shingles
+from zipstead.sinks.storage import saved
+from zipstead.llm.words import find_words, shingles, text_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -70,11 +70,12 @@ def _sketches(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, count, minima = _minima(batch.column(1).to_pylist())
-            flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SKETCH), len(row), [None, pa.py_buffer(minima.tobytes())])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(count), flat.cast(pa.binary())], ["id", "shingles", "sketch"]
-            )
+            for first, texts in text_groups(batch.column(1).to_pylist()):
+                row, count, minima = _minima(texts)
+                flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SKETCH), len(row), [None, pa.py_buffer(minima.tobytes())])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + row)), pa.array(count), flat.cast(pa.binary())], ["id", "shingles", "sketch"]
+                )
 
     return texts.select("id", "text").mapInArrow(run, "id long, shingles long, sketch binary")
 

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zipstead.llm.storage import saved
-from zipstead.llm.words import find_words, mix
+from zipstead.sinks.storage import saved
+from zipstead.llm.words import find_words, mix, text_groups
 
 #: Shorter sentences are passed over: they neither make nor break a passage.
 MIN_WORDS = 3
@@ -65,12 +65,14 @@ def repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text", pas
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, start, end, count, digest = _units(batch.column(1).to_pylist(), MIN_WORDS)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
-                 pa.array(count.astype(np.int32)), pa.array(np.arange(len(row), dtype=np.int32)), pa.array(digest.view(np.int64))],
-                ["key", "row", "start_byte", "end_byte", "words", "place", "digest"],
-            )
+            for first, group in text_groups(batch.column(1).to_pylist()):
+                row, *numbers, digest = _units(group, MIN_WORDS)
+                numbers.append(np.arange(len(row)))
+                own = [batch.column(c).take(pa.array(first + row)) for c in (0, 2)]
+                ints = [pa.array(x.astype(np.int32)) for x in numbers]
+                yield pa.RecordBatch.from_arrays(
+                    [*own, *ints, pa.array(digest.view(np.int64))], ["key", "row", "start_byte", "end_byte", "words", "place", "digest"]
+                )
 
     units = saved(slim.mapInArrow(run, f"key {kind}, row long, start_byte int, end_byte int, words int, place int, digest long"), "sentences")
     rank = F.struct(F.col("key").isNull().alias("last"), F.col("key"), F.col("row"), F.col("place"))

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zipstead.llm.storage import saved
-from zipstead.llm.words import find_words, shingles
+from zipstead.sinks.storage import saved
+from zipstead.llm.words import find_words, shingles, text_groups
 
 PASSAGE_WORDS = 50
 KEY_WORDS = 8
@@ -60,10 +60,10 @@ def minimisers(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
 def _anchors(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, start, key = minimisers(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(key.view(np.int64))], ["id", "start", "key"]
-            )
+            for first, group in text_groups(batch.column(1).to_pylist()):
+                row, start, key = minimisers(group)
+                columns = [batch.column(0).take(pa.array(first + row)), pa.array(start.astype(np.int32)), pa.array(key.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "key"])
 
     return texts.select("id", "text").mapInArrow(run, "id long, start int, key long")
 
@@ -79,7 +79,7 @@ def _suffixes(texts: DataFrame) -> DataFrame:
                 for a in at:
                     s = a["start"]
                     out.append((a["key"], data[s : s + RIGHT], data[max(s - LEFT, 0) : s][::-1], i, low, s))
-                if len(out) > 5000:
+                if len(out) > 2000:
                     yield _batch(out)
                     out = []
             if out:
@@ -118,8 +118,8 @@ def _matches(suffixes: DataFrame) -> DataFrame:
         chain = TaskContext.get().partitionId() << 40
         rest = None
         for whole in batches:
-            for at in range(0, whole.num_rows, 4000):
-                batch = whole.slice(at, 4000)
+            for at in range(0, whole.num_rows, 2000):
+                batch = whole.slice(at, 2000)
                 key, ids, low, start = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 3, 4, 5))
                 now = [key, _padded(batch.column(1), RIGHT, b"\0"), _padded(batch.column(2), LEFT, b"\0"), ids, low, start]
                 now += [np.full(len(key), -1), np.zeros(len(key), np.int32), np.zeros(len(key), np.int32)]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zipstead.llm.storage import new_path, saved
+from zipstead.sinks.storage import new_path, saved
 
 #: Bytes of a record's block, at most; a longer one continues in the next record.
 SEGMENT = 1 << 20

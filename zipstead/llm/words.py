@@ -41,6 +41,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def text_groups(texts: list[str | None], size: int = 2 << 20) -> Iterator[tuple[int, list[str | None]]]:
+    """``texts`` in runs of about ``size`` characters, each with the number of its first text.
+
+    Arrays made from one run stay small, whatever the length of the list.
+    """
+    first, total = 0, 0
+    for i, text in enumerate(texts):
+        total += len(text or "")
+        if total >= size or i + 1 == len(texts):
+            yield first, texts[first : i + 1]
+            first, total = i + 1, 0
+
+
 @dataclass
 class Words:
     """The words of several texts, in order: text number, byte range, hash."""
