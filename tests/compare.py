@@ -9,7 +9,7 @@ import duckdb
 
 RAW_TABLES = [
     "appraisal_stats", "tract_relationship", "tract_zip_crosswalk", "listing_metrics",
-    "market_tracker", "home_value_index", "postal_codes", "source_manifest", "landed_files",
+    "listing_deliveries", "market_tracker", "home_value_index", "postal_codes", "source_manifest", "landed_files",
 ]
 
 SPARK_TO_DUCK = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_connection
 from zipstead import jobs
@@ -12,7 +13,7 @@ from zipstead.plans.expected_sql import BY_JOB
 # a null postal code before each file's last row, which the strict ZIP cast rejects.
 FAILING = {
     "listings_by_zip_year", "listing_rows_clean", "house_price_table", "source_coverage_by_year",
-    "appraisal_to_index_ratio", "sale_to_list_gap",
+    "appraisal_to_index_ratio", "sale_to_list_gap", "price_source_agreement",
 }
 
 
@@ -44,9 +45,13 @@ def test_failing_rows_are_quarantined_and_stop_a_validated_build(spark, odd, scr
     s = LandingFolder(spark, odd)
     args = (s.listings, s.tracker, s.postal, s.appraisals, s.tract_map, s.tract_zip)
     report = {(r.table_name, r.check_name): r.failing_rows for r in quality.source_key_validation(*args).collect()}
-    quality.quarantine_failing_rows(*args, quarantine_root=f"{scratch}/q")
-    held = spark.read.parquet(f"{scratch}/q/listing_metrics")
-    assert held.where("check = 'postal_code_format'").count() == report[("listing_metrics", "postal_code_format")] > 0
+    for _ in range(2):  # a rerun adds nothing
+        quality.quarantine_failing_rows(*args[:3], quarantine_root=f"{scratch}/q")
+    for (table, check), failing in report.items():
+        if check in quality.FORMAT_CHECKS:
+            held = spark.read.parquet(f"{scratch}/q/{table}").where(F.array_contains("failed_checks", check))
+            assert (held.agg(F.sum("copies")).first()[0] or 0) == failing
+    assert report[("listing_metrics", "postal_code_format")] > 0
     src = flows.Sources(*[s.appraisals, s.tract_map, s.tract_zip, s.listings, s.tracker, s.home_values, s.postal])
     with pytest.raises(ValueError, match="postal_code_format"):
         flows.build_house_price_tables(spark, src, f"{scratch}/out", validate=True)

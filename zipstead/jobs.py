@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zipstead.plans import analytics, appraisal, approximate, fact, home_values, listings, postal, quality, sales
+from zipstead.plans import (
+    analytics, appraisal, approximate, fact, home_value_history, home_values, listings, postal, quality, sales,
+)
 from zipstead.plans import landing as landing_plans
 from zipstead.sources.tables import LandingFolder
 
@@ -204,6 +206,43 @@ def latest_price_per_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def appraisal_by_zip_year_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appraisal statistics per ZIP and year, each tract split over its ZIPs by residential share."""
+    s = _src(spark, source_dir)
+    return appraisal.appraisal_by_zip_year_weighted(s.appraisals, s.tract_map, s.tract_zip)
+
+
+def home_value_worst_fall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deepest fall of home values in each ZIP, with its peak, trough and recovery."""
+    return home_value_history.home_value_worst_fall(_src(spark, source_dir).home_values)
+
+
+def metro_home_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly home price index per metro area that new ZIPs do not move."""
+    return home_value_history.metro_home_price_index(_src(spark, source_dir).home_values)
+
+
+def home_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast of each ZIP's 2024 home value from the years before, beside the actual value."""
+    return home_value_history.home_value_forecast(_src(spark, source_dir).home_values)
+
+
+def home_value_filled_by_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly home value of every US ZIP, missing ones taken from the nearest ZIPs."""
+    s = _src(spark, source_dir)
+    return home_value_history.home_value_filled_by_neighbours(s.home_values, postal.us_postal_codes(s.postal))
+
+
+def sales_revision_after_year_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each ZIP's yearly sales figures changed after the year had closed."""
+    return sales.sales_revision_after_year_end(_src(spark, source_dir).tracker)
+
+
+def price_source_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each two price sources agree on which ZIPs are dear, per year."""
+    return analytics.price_source_agreement(house_price_table(spark, source_dir))
+
+
 # --- data quality reports -------------------------------------------------
 
 

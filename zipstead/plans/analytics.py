@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipstead.operators import broadcast_if_small
@@ -120,3 +122,33 @@ def latest_price_per_zip(home_values: DataFrame, metro_lookup: DataFrame) -> Dat
     return latest.join(broadcast_if_small(metros), on="zip", how="left").select(
         "zip", "latest_year", HOME_VALUE_COLUMN, "metro"
     )
+
+
+#: The one price of each source that says how dear a ZIP is.
+SOURCE_PRICES = {
+    "appraisal": "VALUE_median_uad",
+    "sale": "median_sale_price_redfin",
+    "listing": "median_list_price_realtor",
+    "index": "zhvi_usd_dominated_zillow",
+}
+
+
+def price_source_agreement(fact: DataFrame) -> DataFrame:
+    """Spearman's rank correlation of each two price sources per year, over the ZIPs that have both prices.
+
+    A window holds the ZIPs of one year and pair: 100,000 at most, since codes have five digits.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("source_a"), F.lit(b).alias("source_b"), F.col(SOURCE_PRICES[a]).alias("a"), F.col(SOURCE_PRICES[b]).alias("b"))
+        for a, b in combinations(SOURCE_PRICES, 2)
+    ])
+    rows = fact.select("year", F.inline(pairs)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    group = ["year", "source_a", "source_b"]
+
+    def mean_rank(price: str) -> Column:
+        ties = F.count(F.lit(1)).over(Window.partitionBy(*group, price))
+        return F.rank().over(Window.partitionBy(*group).orderBy(price)) + (ties - 1) / 2
+
+    ranked = rows.select(*group, mean_rank("a").alias("a"), mean_rank("b").alias("b"))
+    varied = (F.count(F.lit(1)) >= 3) & (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("zip_count"), F.when(varied, F.corr("a", "b")).alias("rank_correlation"))

@@ -11,7 +11,7 @@ year in a single grouped aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipstead.functions import is_missing
@@ -91,6 +91,35 @@ def appraisal_by_zip_year(uad: DataFrame, tract_map: DataFrame, tract_zip: DataF
     return wide.select("zip", "year", *APPRAISAL_COLUMNS)
 
 
+def zip_shares(tract_zip: DataFrame) -> DataFrame:
+    """Each 2010 tract's ZIPs with their share of its residential addresses; shares of a tract add up to 1."""
+    rows = keep_first(tract_zip.select("tract", "zip", "res_ratio", "line_no"), ["tract", "zip"], "line_no")
+    rows = rows.where(F.col("zip").isNotNull() & ~is_missing("res_ratio") & (F.col("res_ratio") > 0))
+    total = F.sum("res_ratio").over(Window.partitionBy("tract"))
+    return rows.select("tract", "zip", (F.col("res_ratio") / total).alias("share"))
+
+
+def appraisal_by_zip_year_weighted(uad: DataFrame, tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:
+    """As :func:`appraisal_by_zip_year`, with each tract split over all its ZIPs by residential share.
+
+    Counts are split, so they add up to the tracts' counts; the other
+    statistics are means weighted by share.
+    """
+    to_2010 = first_tract_mapping(tract_map).where(F.col("GEOID_TRACT_10").isNotNull())
+    shares = zip_shares(tract_zip)
+    mapping = to_2010.join(shares, to_2010.GEOID_TRACT_10 == shares.tract).select("GEOID_TRACT_20", "zip", "share")
+    rows = _used_rows(uad, purpose=True).where(F.col("YEAR").isNotNull()).select("TRACT", "YEAR", "SERIESID", "VALUE")
+    mapped = rows.join(broadcast_if_small(mapping), rows.TRACT == mapping.GEOID_TRACT_20)
+    columns = []
+    for code, how, name in APPRAISAL_SERIES:
+        of_series = lambda c: F.sum(F.when(F.col("SERIESID") == code, c))
+        total = of_series(F.col("VALUE") * F.col("share"))
+        columns.append((total if how == "sum" else total / of_series(F.col("share"))).alias(name))
+    counted = F.count(F.when(F.col("SERIESID") == APPRAISAL_ANCHOR, 1)).alias("_counted")
+    wide = mapped.groupBy("zip", F.col("YEAR").alias("year")).agg(*columns, counted)
+    return wide.where(F.col("_counted") > 0).select("zip", "year", *APPRAISAL_COLUMNS)
+
+
 def appraisal_by_zip_year_purpose(uad: DataFrame, tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:
     """As :func:`appraisal_by_zip_year`, keyed also by the loan purpose text as delivered."""
     rows = _used_rows(uad, purpose=False).where(F.col("YEAR").isNotNull())

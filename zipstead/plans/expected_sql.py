@@ -406,7 +406,102 @@ SELECT h.RegionID, h.RegionName AS zip, s.first_date, s.last_date, s.observed_mo
 FROM home_value_index h JOIN span s ON h.RegionID = s.RegionID
 """
 
+APPRAISAL_BY_ZIP_YEAR_WEIGHTED = f"""
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tract, zip ORDER BY line_no) AS rn FROM tract_zip_crosswalk)
+           WHERE rn = 1 AND zip IS NOT NULL AND NOT isnan(res_ratio) AND res_ratio > 0),
+s AS (SELECT tract, zip, res_ratio / sum(res_ratio) OVER (PARTITION BY tract) AS w FROM c),
+v AS (SELECT s.zip, a.YEAR AS year, a.SERIESID AS series, a.VALUE AS v, s.w
+      FROM appraisal_stats a JOIN ({FIRST_TRACT_MAPPING}) r ON a.TRACT = r.GEOID_TRACT_20 JOIN s ON r.GEOID_TRACT_10 = s.tract
+      WHERE a.PURPOSE = 'Both' AND a.YEAR IS NOT NULL AND a.VALUE IS NOT NULL AND NOT isnan(a.VALUE))
+SELECT zip, year, sum(v * w) FILTER (series = 'COUNT') AS VALUE_count,
+       {", ".join(f"sum(v * w) FILTER (series = '{s}') / sum(w) FILTER (series = '{s}') AS VALUE_{s.lower()}" for s in ("MEAN", "MEDIAN", "P25", "P75"))}
+FROM v GROUP BY zip, year HAVING count(*) FILTER (series = 'COUNT') > 0
+"""
+
+_MONTHLY_VALUES = f"""
+SELECT zip, date, avg(zhvi_usd_dominated) AS v FROM ({HOME_VALUES_LONG})
+WHERE zhvi_usd_dominated > 0 AND zip IS NOT NULL GROUP BY zip, date
+"""
+
+HOME_VALUE_WORST_FALL = f"""
+WITH m AS ({_MONTHLY_VALUES}),
+f AS (SELECT a.zip, a.date AS p, b.date AS t, a.v AS level, 1 - b.v / a.v AS fall
+      FROM m a JOIN m b ON a.zip = b.zip AND a.date < b.date AND b.v < a.v),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zip ORDER BY fall DESC, p, t) AS rn FROM f) WHERE rn = 1)
+SELECT m.zip, coalesce(max(w.fall), 0) AS fall, max(w.p) AS peak_month, max(w.t) AS trough_month,
+       min(m.date) FILTER (m.date > w.t AND m.v >= w.level) AS recovered_month
+FROM m LEFT JOIN w ON m.zip = w.zip GROUP BY m.zip
+"""
+
+METRO_HOME_PRICE_INDEX = f"""
+WITH m AS ({_MONTHLY_VALUES}),
+d AS (SELECT DISTINCT CAST(strptime(substr(column_name, 6), '%Y_%m_%d') AS DATE) AS date
+      FROM (DESCRIBE home_value_index) WHERE column_name LIKE 'zhvi_%'),
+g AS (SELECT z.zip, d.date, last_value(m.v IGNORE NULLS) OVER (PARTITION BY z.zip ORDER BY d.date) AS v
+      FROM (SELECT DISTINCT zip FROM m) z CROSS JOIN d LEFT JOIN m ON m.zip = z.zip AND m.date = d.date),
+c AS (SELECT *, lag(v) OVER (PARTITION BY zip ORDER BY date) AS p FROM g),
+s AS (SELECT l.metro, c.date AS month, count(*) AS zip_count, sum(c.v) FILTER (c.p IS NOT NULL) / sum(c.p) AS step
+      FROM c JOIN ({ZIP_METRO_LOOKUP}) l ON l.zip = c.zip WHERE c.v IS NOT NULL AND l.metro IS NOT NULL GROUP BY 1, 2)
+SELECT metro, month, zip_count, 100 * product(coalesce(step, 1)) OVER (PARTITION BY metro ORDER BY month) AS price_index FROM s
+"""
+
+HOME_VALUE_FILLED_BY_NEIGHBOURS = f"""
+WITH h AS ({HOME_VALUE_BY_ZIP_YEAR}),
+p AS (SELECT zip, avg(latitude) FILTER (ok) AS lat, avg(longitude) FILTER (ok) AS lon
+      FROM (SELECT *, coalesce(NOT isnan(latitude) AND NOT isnan(longitude), false) AS ok FROM ({US_POSTAL_CODES})) GROUP BY zip),
+r AS (SELECT p.*, y.year, h.zhvi_usd_dominated AS v FROM p CROSS JOIN (SELECT DISTINCT year FROM h) y
+      LEFT JOIN h ON h.zip = p.zip AND h.year = y.year),
+n AS (SELECT a.zip, a.year, b.v, row_number() OVER (PARTITION BY a.zip, a.year ORDER BY
+        pow(sin(radians(a.lat - b.lat) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2), b.zip) AS rn
+      FROM r a JOIN r b ON a.year = b.year WHERE a.v IS NULL AND b.v IS NOT NULL AND a.lat IS NOT NULL AND b.lat IS NOT NULL),
+f AS (SELECT zip, year, avg(v) AS v, count(*) AS n FROM n WHERE rn <= 5 GROUP BY zip, year)
+SELECT r.zip, r.year, coalesce(r.v, f.v) AS home_value, coalesce(f.n, 0) AS neighbour_count
+FROM r LEFT JOIN f ON r.zip = f.zip AND r.year = f.year
+"""
+
+SALES_REVISION_AFTER_YEAR_END = f"""
+WITH t AS (SELECT CAST(split_part(region, ': ', 2) AS BIGINT) AS zip, year(CAST(period_end AS DATE)) AS year,
+                  {_n("homes_sold")} AS h, {_n("median_sale_price")} AS p,
+                  last_updated AT TIME ZONE 'UTC' < make_date(year(CAST(period_end AS DATE)) + 1, 1, 1) AS early
+           FROM market_tracker)
+SELECT zip, year, CASE WHEN count(*) FILTER (early) > 0 THEN coalesce(sum(h) FILTER (early), 0) END AS homes_sold_at_close,
+       coalesce(sum(h), 0) AS homes_sold_final, avg(p) FILTER (early) AS median_sale_price_at_close,
+       avg(p) AS median_sale_price_final, count(*) FILTER (NOT early) AS late_rows
+FROM t GROUP BY zip, year
+"""
+
+PRICE_SOURCE_AGREEMENT = f"""
+WITH p AS (SELECT zip, year, unnest([1, 2, 3, 4]) AS o, unnest(['appraisal', 'sale', 'listing', 'index']) AS source,
+                  unnest([VALUE_median_uad, median_sale_price_redfin, median_list_price_realtor, zhvi_usd_dominated_zillow]) AS price
+           FROM ({HOUSE_PRICE_TABLE})),
+b AS (SELECT a.year, a.source AS source_a, b.source AS source_b, a.price AS pa, b.price AS pb
+      FROM p a JOIN p b ON a.zip = b.zip AND a.year = b.year AND a.o < b.o WHERE a.price IS NOT NULL AND b.price IS NOT NULL),
+r AS (SELECT year, source_a, source_b,
+        rank() OVER (PARTITION BY year, source_a, source_b ORDER BY pa) + (count(*) OVER (PARTITION BY year, source_a, source_b, pa) - 1) / 2 AS ra,
+        rank() OVER (PARTITION BY year, source_a, source_b ORDER BY pb) + (count(*) OVER (PARTITION BY year, source_a, source_b, pb) - 1) / 2 AS rb
+      FROM b)
+SELECT year, source_a, source_b, count(*) AS zip_count,
+       CASE WHEN count(*) >= 3 AND min(ra) < max(ra) AND min(rb) < max(rb) THEN corr(ra, rb) END AS rank_correlation
+FROM r GROUP BY 1, 2, 3
+"""
+
+MERGE_LISTING_DELIVERIES = f"""
+WITH n AS (SELECT *, max(line_no) OVER (PARTITION BY file_name) AS last_line FROM listing_deliveries),
+k AS (SELECT *, row_number() OVER (PARTITION BY postal_code, month_date_yyyymm ORDER BY delivered_at DESC, line_no DESC) AS rn
+      FROM n WHERE line_no < last_line AND regexp_full_match(postal_code, '[0-9]{{5}}')
+        AND regexp_full_match(month_date_yyyymm, '[0-9]{{4}}(0[1-9]|1[0-2])'))
+SELECT CAST(postal_code AS BIGINT) AS zip, CAST(strptime(month_date_yyyymm, '%Y%m') AS DATE) AS month, file_name, line_no,
+       {", ".join(f"{_n(c)} AS {c}" for c in _LISTING_MEASURES)}
+FROM k WHERE rn = 1
+"""
+
 BY_JOB = {
+    "appraisal_by_zip_year_weighted": APPRAISAL_BY_ZIP_YEAR_WEIGHTED,
+    "home_value_worst_fall": HOME_VALUE_WORST_FALL,
+    "metro_home_price_index": METRO_HOME_PRICE_INDEX,
+    "home_value_filled_by_neighbours": HOME_VALUE_FILLED_BY_NEIGHBOURS,
+    "sales_revision_after_year_end": SALES_REVISION_AFTER_YEAR_END,
+    "price_source_agreement": PRICE_SOURCE_AGREEMENT,
     "appraisal_by_zip_year": APPRAISAL_BY_ZIP_YEAR,
     "listings_by_zip_year": LISTINGS_BY_ZIP_YEAR,
     "sales_by_zip_year": SALES_BY_ZIP_YEAR,
@@ -514,3 +609,10 @@ BY_STEP = {
     "group_mean_numeric": STEP_GROUP_MEAN_NUMERIC,
     "sort_by_keys": HOUSE_PRICE_TABLE,
 }
+
+#: Jobs of :mod:`zipstead.runs`.
+BY_RUN = {
+    "house_price_table_with_quarantine": HOUSE_PRICE_TABLE,
+    "merge_listing_deliveries": MERGE_LISTING_DELIVERIES,
+    "source_key_validation": BY_JOB["source_key_validation"],
+}

@@ -13,11 +13,15 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zipstead.operators import KEPT, drop_last_row_per_file
 from zipstead.plans import appraisal, fact, home_values, listings, postal, sales
 from zipstead.plans.landing import pending_downloads
-from zipstead.plans.quality import raise_on_format_failures, source_key_validation
+from zipstead.plans.quality import (
+    FAILED, failed_checks, listing_checks, quarantine, raise_on_format_failures, source_key_validation, tracker_checks,
+)
 from zipstead.schemas import (
     APPRAISAL_STATS,
     APPRAISAL_TABLE,
@@ -34,6 +38,7 @@ from zipstead.sinks.snapshots import publish_table, snapshot_path, snapshot_stam
 from zipstead.sinks.warehouse import load_warehouse, read_table
 from zipstead.sources.landing import list_landed_files
 from zipstead.sources.snapshots import read_snapshots
+from zipstead.sources.tables import FILE, POS
 
 Fetch = Callable[[Row], None]
 
@@ -187,6 +192,29 @@ def build_house_price_tables(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def house_price_table_with_quarantine(
+    spark: SparkSession, src: Sources, out_root: str, quarantine_root: str, at: dt.datetime | str | None = None
+) -> DataFrame:
+    """Build and save the fact table from the rows whose keys and dates can be read.
+
+    Other listing and tracker rows never stop the run: they go to the quarantine,
+    with the checks they failed, and add nothing to the table.
+    """
+    listed = drop_last_row_per_file(src.listings, FILE, POS).withColumn(FAILED, failed_checks(listing_checks()))
+    tracked = src.tracker.withColumn(FAILED, failed_checks(tracker_checks()))
+    quarantine(listed.drop(KEPT, FILE, POS), f"{quarantine_root}/listing_metrics")
+    quarantine(tracked, f"{quarantine_root}/market_tracker")
+    readable = F.size(FAILED) == 0
+    table = fact.house_price_table(
+        appraisal.appraisal_by_zip_year(src.appraisals, src.tract_map, src.tract_zip),
+        sales.sales_by_zip_year(tracked.where(readable)),
+        listings.rollup(listings.typed_rows(listed.withColumn(KEPT, F.col(KEPT) & readable).where(KEPT))),
+        home_values.home_value_by_zip_year(src.home_values),
+    )
+    stamp = write_snapshot(table, out_root, FACT_TABLE, at)
+    return spark.read.parquet(snapshot_path(out_root, FACT_TABLE, stamp))
+
+
 PUBLISHED_TABLES = [ZIPCODE_TABLE, APPRAISAL_TABLE]
 LOADED_TABLES = [ZIPCODE_TABLE, FACT_TABLE]
 

@@ -43,7 +43,7 @@ def month_columns(df: DataFrame) -> list[tuple[str, dt.date]]:
     return sorted(out, key=lambda nd: nd[1])
 
 
-def _months_array(months: list[tuple[str, dt.date]]) -> tuple[Column, Column]:
+def months_array(months: list[tuple[str, dt.date]]) -> tuple[Column, Column]:
     """The month cells of a row as one array, and the matching literal date array.
 
     Both are written as one SQL expression each: building hundreds of column
@@ -98,7 +98,7 @@ def _with_month_flags(hvi: DataFrame, keep: list[str]) -> DataFrame:
     The value array is computed once and then referenced, so the optimizer
     does not copy the expression of every month into each use.
     """
-    values, dates = _months_array(month_columns(hvi))
+    values, dates = months_array(month_columns(hvi))
     arrays = hvi.select(*keep, values.alias("_values"), dates.alias("_dates"))
     flags = arrays.select("*", F.transform("_values", _present).alias("_flags"))
     last_from_end = F.array_position(F.reverse("_flags"), True).cast("int")

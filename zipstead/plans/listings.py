@@ -25,7 +25,11 @@ def listing_rows_clean(listings: DataFrame, file_col: str = FILE, pos_col: str =
     readers of this package attach them.  A kept row whose postal code or
     month does not parse fails the job.
     """
-    rows = drop_last_row_per_file(listings, file_col, pos_col)
+    return typed_rows(drop_last_row_per_file(listings, file_col, pos_col))
+
+
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """Kept listing rows (``_kept`` is true) with integer ZIP, month date and measures."""
     kept = F.col(KEPT)
     return rows.select(
         guarded(kept, to_long_strict("postal_code", "listing postal_code is not an integer")).alias("zip"),
@@ -36,6 +40,10 @@ def listing_rows_clean(listings: DataFrame, file_col: str = FILE, pos_col: str =
 
 def listings_by_zip_year(listings: DataFrame, file_col: str = FILE, pos_col: str = POS) -> DataFrame:
     """One row per ZIP and year: sums of counts (0 if none), means of prices and ratios."""
-    rows = listing_rows_clean(listings, file_col, pos_col)
+    return rollup(listing_rows_clean(listings, file_col, pos_col))
+
+
+def rollup(rows: DataFrame) -> DataFrame:
+    """Typed listing rows summed up per ZIP and year."""
     out = yearly_rollup(rows, "zip", "month", LISTING_ROLLUP, keys_never_null=True)
     return out.select("zip", "year", *LISTING_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipstead.functions import missing_as_null, split_token, to_date_strict, to_long_strict
-from zipstead.operators import distinct_rows, yearly_rollup
+from zipstead.operators import distinct_rows, sum_or_zero, yearly_rollup
 from zipstead.schemas import SALES_COLUMNS, SALES_ROLLUP, TRACKER_MEASURES
 
 
@@ -79,3 +79,30 @@ def tracker_update_lag_by_year(tracker: DataFrame) -> DataFrame:
         F.max("lag_days").alias("max_lag_days"),
         F.count(F.when(F.col("lag_days") > 180, 1)).alias("late_rows"),
     )
+
+
+def sales_revision_after_year_end(tracker: DataFrame) -> DataFrame:
+    """Homes sold and median sale price per ZIP and year, as known when the year closed and as known now.
+
+    A year closes at midnight UTC on the next 1 January.  Rows last updated
+    from then on are counted in ``late_rows``; a ZIP and year that only has
+    such rows has no figures at its close.
+    """
+    rows = tracker.select(
+        tracker_zip().alias("zip"),
+        F.year(to_date_strict("period_end", label="tracker period_end is not a date")).cast("long").alias("year"),
+        missing_as_null("homes_sold").alias("homes_sold"),
+        missing_as_null("median_sale_price").alias("median_sale_price"),
+        "last_updated",
+    )
+    close = F.unix_date(F.make_date((F.col("year") + 1).cast("int"), F.lit(1), F.lit(1))).cast("long") * F.lit(86_400_000_000)
+    rows = rows.withColumn("early", F.unix_micros("last_updated") < close)
+    early = lambda c: F.when(F.col("early"), F.col(c))
+    known = F.count(F.when(F.col("early"), 1)) > 0
+    return rows.groupBy("zip", "year").agg(
+        F.when(known, sum_or_zero(early("homes_sold"))).alias("homes_sold_at_close"),
+        sum_or_zero("homes_sold").alias("homes_sold_final"),
+        F.avg(early("median_sale_price")).alias("median_sale_price_at_close"),
+        F.avg("median_sale_price").alias("median_sale_price_final"),
+        F.count(F.when(~F.col("early"), 1)).alias("late_rows"),
+    )

@@ -24,6 +24,7 @@ from zipstead.schemas import (
     LISTING_MEASURE_INPUTS,
     LISTING_ROLLUP,
 )
+from zipstead.sinks.storage import saved
 from zipstead.sources.tables import FILE, POS, LandingFolder
 
 # The dropped metadata columns of the home value index (the kept identifiers
@@ -105,15 +106,17 @@ def group_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 def left_join_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ZIP-year appraisal table as five per-series tables left-joined to the COUNT table.
 
-    Same result as ``appraisal_by_zip_year``, which computes it in one
-    aggregation instead of five aggregations and four joins.
+    Same result as ``appraisal_by_zip_year``, which needs no joins.  The
+    statistics are summed up once and stored; each table is a part of them.
     """
-    rows = _series_rows(spark, source_dir)
-    tables = []
-    for code, how, out in APPRAISAL_SERIES:
-        picked = ops.filter_equals(rows, {"SERIESID": code})
-        grouped = ops.group_sum if how == "sum" else ops.group_mean
-        tables.append(grouped(picked, ["zip", "year"], "VALUE", out))
+    grouped = _series_rows(spark, source_dir).where(F.col("year").isNotNull()).groupBy("zip", "year", "SERIESID").agg(
+        F.sum("VALUE").alias("sum"), F.avg("VALUE").alias("mean")
+    )
+    stored = saved(grouped, "appraisal-series")
+    tables = [
+        ops.filter_equals(stored, {"SERIESID": code}).select("zip", "year", F.col(how).alias(out))
+        for code, how, out in APPRAISAL_SERIES
+    ]
     return ops.left_join_all(tables, ["zip", "year"])
 
 
