@@ -196,6 +196,23 @@ def test_shared_passages_are_found_once_kept(corpus):
         assert text[r.doc_id][r.start_byte : r.end_byte].lower() in text[r.kept_doc_id].lower()
 
 
+def test_every_later_line_is_reported_and_sentences_only_in_passages(spark):
+    rng = random.Random(11)
+    passage = f"{prose(rng, 12)} Oh yes. {prose(rng, 12)}"
+    texts = [
+        f"Read more here\nHome\nOne short sentence. And one more.\nOh yes. {passage} First end.",
+        "read more here\nnew line of words\nHome\nOne short sentence. And one more.\nHome",
+        f"One short sentence. But another end.\nBegins anew: here. {passage} Other end here.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [] for i in range(3)}
+    for r in repeated_lines.repeated_units(docs).orderBy("doc_id", "start_byte").collect():
+        found[r.doc_id].append(texts[r.doc_id].encode()[r.start_byte : r.end_byte].decode())
+        assert r.kept_doc_id == 0
+    assert found[0] == [] and found[1] == ["read more here", "Home", "One short sentence. And one more.", "Home"]
+    assert " ".join(found[2]) == passage
+
+
 def test_quality_counts_match_a_plain_version():
     rng = random.Random(2)
     for text in (None, "", "a b c a b c", "x\nx\n\n \nx |", prose(rng, 80), "w " * 60, "A&B #1\x1c b\n" * 9):
