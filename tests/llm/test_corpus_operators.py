@@ -172,6 +172,19 @@ def test_near_duplicates_match_brute_force(corpus):
         assert (row.class_doc_id, row.links) == (min(group), len(links.get(row.doc_id, ())))
 
 
+def test_one_row_stays_of_each_class_with_repeated_reused_and_missing_keys(spark):
+    rng = random.Random(13)
+    a, b, c, d, e = (prose(rng, 60) for _ in range(5))
+    near = f"{a} more"
+    rows = [(1, a), (1, a), (2, near), (2, b), (3, b), (1, c), (0, c), (None, d), (None, d), (None, f"{d} more"), (None, e), (4, e)]
+    rows += [(5, ""), (5, ""), (6, ""), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter(map(tuple, near_duplicates.one_per_class(docs).collect()))
+    without_key = [t for (i, t) in kept if i is None and t]
+    assert len(without_key) == 1 and without_key[0] in (d, f"{d} more")
+    assert kept == Counter([(1, a), (2, b), (0, c), (None, without_key[0]), (4, e), (5, ""), (6, ""), (None, None)])
+
+
 def test_large_classes_are_compared_in_blocks(spark, monkeypatch):
     rng = random.Random(9)
     base = prose(rng, 120).split()

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zipstead.llm.components import components
@@ -197,23 +197,15 @@ def _compare_whole(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "root": ids[_forest(n, a, b)], "links": linked @ group["copies"].to_numpy()})
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: key, class_<key> and links.
+def _has_words(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
 
-    Documents connected by links form a class, which the smallest key of its
-    members names.  ``links`` counts the other documents with a similarity of
-    at least 0.8, equal texts included.  Texts with fewer than five words are
-    one shingle.  Null texts and texts without words have no links and a class
-    of their own.  Repeated keys count as documents each; a null key is never a
-    class's name unless no member has one.
 
-    Equal texts are compared once.  A class of texts that all differ is
-    compared in blocks, so its size is limited by time alone, not by memory.
-    """
-    has_words = F.col(text).rlike(r"[^\x20\x09-\x0D]")
-    slim = docs.select(F.col(key).alias("key"), F.when(has_words, F.xxhash64(F.col(text))).alias("id"))
-    distinct = docs.where(has_words).select(F.xxhash64(F.col(text)).alias("id"), F.col(text).alias("text"))
-    groups = saved(slim.where("id is not null").groupBy("id").agg(F.min("key").alias("low"), F.count(F.lit(1)).alias("copies")), "texts")
+def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """id, low (its smallest key), copies, root (its class) and links of each different text with words."""
+    distinct = docs.where(_has_words(text)).select(F.xxhash64(F.col(text)).alias("id"), F.col(text).alias("text"))
+    slim = docs.where(_has_words(text)).select(F.xxhash64(F.col(text)).alias("id"), F.col(key).alias("key"))
+    groups = saved(slim.groupBy("id").agg(F.min("key").alias("low"), F.count(F.lit(1)).alias("copies")), "texts")
 
     sketches = saved(_sketches(distinct).dropDuplicates(["id"]), "sketches")
     small, dense = _split(sketches)
@@ -233,7 +225,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     compared = saved(tasks.groupBy("likely", "left", "right").applyInPandas(_compare_whole, "id long, root long, links long"), "compared")
     classes = components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    found = groups.join(links, "id", "left").join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return groups.join(links, "id", "left").join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: key, class_<key> and links.
+
+    Documents connected by links form a class, which the smallest key of its
+    members names.  ``links`` counts the other documents with a similarity of
+    at least 0.8, equal texts included.  Texts with fewer than five words are
+    one shingle.  Null texts and texts without words have no links and a class
+    of their own.  Repeated keys count as documents each; a null key is never a
+    class's name unless no member has one.
+
+    Equal texts are compared once.  A class of texts that all differ is
+    compared in blocks, so its size is limited by time alone, not by memory.
+    """
+    slim = docs.select(F.col(key).alias("key"), F.when(_has_words(text), F.xxhash64(F.col(text))).alias("id"))
+    found = _classified(docs, key, text)
     names = found.groupBy("root").agg(F.min("low").alias("name"))
     found = found.join(names, "root").select(F.col("id").alias("_id"), "name", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return slim.join(found, F.col("id") == F.col("_id"), "left").select(
@@ -248,11 +257,18 @@ def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
-def one_per_class(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each class: the one that names it; same columns.
+def one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each class of near duplicates; same columns.
 
-    Documents without a key, and repeated keys, are kept once per key and text.
+    The row with the smallest key stays, and among different texts under that
+    key the one with the smallest hash; rows without a key come last.  A key
+    with several texts is judged text by text.  Texts without words are no
+    duplicates of each other and stay once per key and text.
     """
-    classes = near_duplicates(docs, key).where(F.col(key).eqNullSafe(F.col(f"class_{key}"))).select(F.col(key).alias("_key")).distinct()
-    kept = docs.join(classes, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-    return kept
+    name = lambda key, id: F.xxhash64(key, key.isNull(), id, id.isNull())
+    text_id = F.when(F.col(text).isNotNull(), F.xxhash64(F.col(text)))
+    best = F.min(F.struct(F.col("low").isNull().alias("last"), "low", "id")).alias("best")
+    chosen = _classified(docs, key, text).groupBy("root").agg(best).select(name(F.col("best.low"), F.col("best.id")).alias("_row"))
+    blank = docs.where(~_has_words(text)).select(name(F.col(key), text_id).alias("_row")).distinct()
+    named = docs.withColumn("_row", name(F.col(key), text_id))
+    return named.join(chosen.unionAll(blank), "_row", "left_semi").dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
