@@ -239,6 +239,13 @@ def test_quality_counts_match_a_plain_version():
         assert found["base_failed"] == (len(w) < 50 or 2 * len(inside) > len(w))
 
 
+def test_long_lines_without_a_sentence_end_fail_in_any_script():
+    menus = ["Home News Sport Weather Travel Contact", "Главная Новости Спорт Погода Мир Контакт", "Start Neues Sport Spaß Reisen Kontakt"]
+    prose_lines = ["Он пришёл домой поздно вечером вчера…", "他 说 今天 天气 很 好。", "Er sagte: „Das macht uns allen Spaß.”", "She said that it was fine (really!)"]
+    fails = lambda line: quality.fails(line.encode(), line.encode().split(), quality.LineRules())
+    assert all(map(fails, menus)) and not any(map(fails, prose_lines))
+
+
 def test_quality_verdicts_agree_with_labels(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     both = quality.document_quality(spark, sf01).where("not base_failed").join(labels, "doc_id")

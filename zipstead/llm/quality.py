@@ -20,7 +20,8 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 SEPARATORS = {s.encode() for s in "|>»•·/"}
 #: A word that ends a sentence, with or without a closing quote or bracket.
-SENTENCE_END = re.compile("(?:[.!?:;…。！？])[\"'”’»)]*(?:[ \t\r]|$)".encode())
+#: Marks of several bytes are alternatives, since a class would match their single bytes.
+SENTENCE_END = re.compile("(?:[.!?:;]|…|。|！|？)(?:[\"')]|”|’|»)*(?:[ \t\r]|$)".encode())
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(
     b"all rights reserved|accept cookies|cookie policy|enable javascript|lorem ipsum|privacy policy|terms of use",
