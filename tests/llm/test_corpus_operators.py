@@ -172,6 +172,22 @@ def test_near_duplicates_match_brute_force(corpus):
         assert (row.class_doc_id, row.links) == (min(group), len(links.get(row.doc_id, ())))
 
 
+def test_pairs_are_found_among_many_texts_of_common_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL", 3)  # splits as deep as a far larger family needs
+    rng = random.Random(17)
+    blocks = [prose(rng, 30) for _ in range(25)]
+    texts = []
+    for k in range(3000):
+        chosen = rng.sample(blocks, 10)
+        texts.append(" ".join(sorted(chosen)))
+        if k < 300:  # all but the last block in common: a similarity of 0.82
+            kept = sorted(chosen)[:-1]
+            texts.append(" ".join([*kept, rng.choice([b for b in blocks if b not in chosen])]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    named = {r.doc_id: r.class_doc_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert sum(named[2 * k] != named[2 * k + 1] for k in range(300)) <= 1
+
+
 def test_one_row_stays_of_each_class_with_repeated_reused_and_missing_keys(spark):
     rng = random.Random(13)
     a, b, c, d, e = (prose(rng, 60) for _ in range(5))

@@ -6,13 +6,16 @@ texts are split by a sampled shingle (the one with the smallest value under a
 random hash), which similar texts mostly share.  Groups that are still large
 are split again by the next sampled shingle; in small groups all pairs are
 compared by their sketches.  Runs with other samples repeat this until a linked
-pair is missed with a chance below one in a thousand.  Candidates that hang
-together are then compared exactly on their whole sets.
+pair is missed with a chance below one in a thousand; texts whose groups need
+more splits get more runs.  Candidates that hang together are then compared
+exactly on their whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,9 @@ SIMILARITY = 0.8
 RUNS = 8
 DEPTH = 8
 FIRST_SPLIT = 2
+#: Runs by number of splits, so that a pair at the threshold is missed in all of
+#: them with a chance below one in a thousand.
+RUNS_AFTER = [max(RUNS, ceil(log(0.001) / log(1 - SIMILARITY**splits))) for splits in range(1, DEPTH + 1)]
 #: Groups up to this size are compared pair by pair.
 SMALL = 64
 #: Share of equal sketch values from which a pair is a candidate: four standard
@@ -43,64 +49,109 @@ BLOCK_SHINGLES = 1_500_000
 LEAST_SHINGLES = 750
 
 
-def _minima(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text numbers with words, their shingle counts and their SKETCH minima."""
+def _minima(texts: list[str | None], size: int = SKETCH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text numbers with words, their shingle counts and their first ``size`` minima."""
     owner, value = shingles(find_words(texts), SHINGLE_WORDS)
     value = (value >> np.uint64(32)).astype(np.uint32)
     rng = np.random.default_rng(5)
-    salt = rng.integers(0, 1 << 32, SKETCH, dtype=np.uint64).astype(np.uint32)
-    factor = (rng.integers(0, 1 << 31, SKETCH, dtype=np.uint64) * 2 + 1).astype(np.uint32)
+    most = max(RUNS_AFTER) * DEPTH
+    salt = rng.integers(0, 1 << 32, most, dtype=np.uint64).astype(np.uint32)
+    factor = (rng.integers(0, 1 << 31, most, dtype=np.uint64) * 2 + 1).astype(np.uint32)
     head = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else np.zeros(0, np.int64)
     count = np.diff(np.concatenate((head, [len(owner)])))
-    out = np.full((len(head), SKETCH), 0xFFFFFFFF, np.uint32)
+    out = np.full((len(head), size), 0xFFFFFFFF, np.uint32)
     first = 0
     while first < len(head):  # a few thousand shingles at a time stay in the processor's cache
         last = max(int(np.searchsorted(head, head[first] + 30_000)), first + 1)
         begin, end = head[first], head[last] if last < len(head) else len(owner)
         part, at = value[begin:end], head[first:last] - begin
-        for k in range(SKETCH):
+        for k in range(size):
             mixed = (part ^ salt[k]) * factor[k]
             out[first:last, k] = np.minimum.reduceat(mixed ^ (mixed >> np.uint32(15)), at)
         first = last
     return owner[head] if len(head) else owner, count, out
 
 
+def _binary(values: np.ndarray) -> pa.Array:
+    """The bytes of each row."""
+    width = values.shape[1] * values.itemsize
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(values), [None, pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+
+def _marks(minima: np.ndarray) -> np.ndarray:
+    """A byte of each sketch value: it tells unequal ones apart in 255 of 256 cases."""
+    return minima[:, :SKETCH].astype(np.uint8)
+
+
 def _sketches(texts: DataFrame) -> DataFrame:
-    """id, shingles (their number) and sketch of each text that has words."""
+    """id, shingles (their number), sketch and marks of each text that has words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_groups(batch.column(1).to_pylist()):
                 row, count, minima = _minima(texts)
-                flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SKETCH), len(row), [None, pa.py_buffer(minima.tobytes())])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + row)), pa.array(count), flat.cast(pa.binary())], ["id", "shingles", "sketch"]
-                )
+                ids = batch.column(0).take(pa.array(first + row))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(count), _binary(minima), _binary(_marks(minima))], ["id", "shingles", "sketch", "marks"])
+
+    return texts.select("id", "text").mapInArrow(run, "id long, shingles long, sketch binary, marks binary")
+
+
+def _more_samples(texts: DataFrame) -> DataFrame:
+    """id, marks, run and sample for the runs after the first RUNS, up to each text's number ``runs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, runs = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+            for first, texts in text_groups(batch.column(1).to_pylist()):
+                row, _, minima = _minima(texts, int(runs[first : first + len(texts)].max()) * DEPTH)
+                row = row + first
+                for k in range(RUNS, minima.shape[1] // DEPTH):
+                    own = runs[row] > k
+                    sample = minima[own, k * DEPTH : (k + 1) * DEPTH]
+                    columns = [pa.array(ids[row[own]]), _binary(_marks(minima[own])), pa.array(np.full(len(sample), k, np.int32)), _binary(sample)]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "marks", "run", "sample"])
 
-    return texts.select("id", "text").mapInArrow(run, "id long, shingles long, sketch binary")
+    return texts.select("id", "text", "runs").mapInArrow(run, "id long, marks binary, run int, sample binary")
 
 
-def _split(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups small enough to compare (run, path, id, sketch), and links inside groups that never get small.
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Groups small enough to compare (path, id, marks), links inside groups that
+    never get small, and the number of splits of each text that needs more than the first.
 
-    A path is the hash of the sampled shingles so far.
+    ``rows`` has id, marks, run and sample.  A path is the hash of the sampled shingles so far.
     """
-    path = lambda depth: F.xxhash64(F.col("run"), F.expr(f"substring(sketch, run * {4 * DEPTH} + 1, {4 * depth})"))
-    rows = sketches.select("id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
-    small, links = None, None
+    small, links, deep = None, None, None
     for depth in range(FIRST_SPLIT, DEPTH + 1):
-        placed = rows.withColumn("path", path(depth))
+        placed = rows.withColumn("path", F.xxhash64("run", F.expr(f"substring(sample, 1, {4 * depth})")))
         sizes = placed.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low")).where("n > 1")
         sized = saved(placed.join(sizes, "path"), "split")
-        ready = sized.where(F.col("n") <= SMALL).select("path", "id", "sketch")
+        ready = sized.where(F.col("n") <= SMALL).select("path", "id", "marks")
         small = ready if small is None else small.unionAll(ready)
-        rows = sized.where(F.col("n") > SMALL).select("id", "sketch", "run", "low")
+        large = sized.where(F.col("n") > SMALL)
+        rows = large.select("id", "marks", "run", "sample")
         if rows.isEmpty():
             break
-        rows = rows.drop("low") if depth < DEPTH else rows
-    if "low" in rows.columns:
-        links = rows.where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
-    return small, links
+        if depth < DEPTH:
+            reached = large.select("id", F.lit(depth + 1).alias("splits")).distinct()
+            deep = reached if deep is None else deep.unionAll(reached)
+        else:
+            links = large.where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
+    return small, links, None if deep is None else deep.groupBy("id").agg(F.max("splits").alias("splits"))
+
+
+def _candidates(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links (a, b) that join all likely pairs."""
+    sample = F.expr(f"substring(sketch, run * {4 * DEPTH} + 1, {4 * DEPTH})").alias("sample")
+    rows = sketches.select("id", "marks", "sketch", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
+    small, dense, deep = _split(rows.select("id", "marks", "run", sample))
+    edges = [_compare_small(small), dense]
+    if deep is not None:
+        runs = F.element_at(F.array(*map(F.lit, RUNS_AFTER)), F.col("splits")).alias("runs")
+        wanted = texts.join(deep.select("id", runs).where(F.col("runs") > RUNS), "id").dropDuplicates(["id"])
+        small, dense, _ = _split(_more_samples(wanted))
+        edges += [_compare_small(small), dense]
+    found = [e for e in edges if e is not None]
+    return reduce(DataFrame.unionAll, found)
 
 
 def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,8 +191,7 @@ def _compare_small(small: DataFrame) -> DataFrame:
         for batch in batches:
             path, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             raw = b"".join(batch.column(2).to_pylist())
-            # A byte of each value tells unequal ones apart in 255 of 256 cases.
-            sketch = np.frombuffer(raw, np.uint8).reshape(-1, 4 * SKETCH)[:, ::4]
+            sketch = np.frombuffer(raw, np.uint8).reshape(-1, SKETCH)
             if rest is not None:
                 path, ids, sketch = (np.concatenate(x) for x in zip(rest, (path, ids, sketch)))
             cut = int(np.searchsorted(path, path[-1])) if len(path) else 0
@@ -208,9 +258,7 @@ def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
     groups = saved(slim.groupBy("id").agg(F.min("key").alias("low"), F.count(F.lit(1)).alias("copies")), "texts")
 
     sketches = saved(_sketches(distinct).dropDuplicates(["id"]), "sketches")
-    small, dense = _split(sketches)
-    edges = _compare_small(small)
-    likely = components(edges if dense is None else edges.unionAll(dense))
+    likely = components(_candidates(distinct, sketches))
 
     sizes = likely.join(sketches.select("id", "shingles"), "id").groupBy("root").agg(F.sum(F.greatest("shingles", F.lit(LEAST_SHINGLES))).alias("total"))
     dealt = likely.join(sizes, "root").join(groups, "id").select(
