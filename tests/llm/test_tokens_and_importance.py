@@ -9,8 +9,10 @@ import hashlib
 import math
 import random
 import re
+import uuid
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -44,8 +46,9 @@ def test_cut_texts_have_the_ids_of_whole_texts():
     for path, special in ((WORD_FILE, True), (BYTE_FILE, False)):
         plain = Tokenizer.from_file(path)
         plain.encode_special_tokens = not special
-        for text in filter(None, texts(400)):
-            assert token_ids.json_encoder(path, special)(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+        encoders = [token_ids.json_encoder(path, special)] + [alignment.byte_level_vocabulary(path).encode] * (path == BYTE_FILE)
+        for encode, text in product(encoders, filter(None, texts(400))):
+            assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
     for text in filter(None, texts(400)):
         assert token_ids.piece_encoder(PIECE_FILE)(f" {text}").tolist() == model.encode(text)
 
@@ -62,7 +65,7 @@ def test_token_files_return_what_was_written(spark, docs, scratch, monkeypatch):
     from tokenizers import Tokenizer
 
     extra = spark.createDataFrame([(None, "no key"), (None, None), (3, "again")], "doc_id long, text string")
-    token_files.write_token_files(token_files.encode_documents(docs.unionAll(extra), "doc_id", "text", WORD_FILE, 2), f"{scratch}/ids")
+    token_files.write_documents(docs.unionAll(extra), "doc_id", "text", WORD_FILE, f"{scratch}/ids", end_id=2)
     plain = Tokenizer.from_file(WORD_FILE)
     rows = sorted(token_files.read_token_files(spark, f"{scratch}/ids").collect(), key=lambda r: (r.start, r.start + len(r.ids)))
     place = 0
@@ -119,7 +122,7 @@ def test_links_are_counted_over_all_documents(spark, docs, monkeypatch):
     most = defaultdict(int)
     for (a, _), n in counts.items():
         most[a] = max(most[a], n)
-    rows = alignment.count_links(aligned, "doc_id").collect()
+    rows = alignment.count_links(docs, "doc_id", "text", BYTE_FILE, PIECE_FILE).collect()
     assert sorted(r.doc_id for r in rows) == sorted(links)
     for r in rows:
         pairs = links[r.doc_id]
@@ -173,14 +176,19 @@ def test_long_texts_are_read_in_pieces(monkeypatch):
     assert whole[0].sum() == 3 * whole[1] - 3
 
 
-def test_odd_rows_and_empty_tables(spark):
+def written(docs, path):
+    token_files.write_documents(docs, "doc_id", "text", WORD_FILE, path)
+    return token_files.read_token_files(docs.sparkSession, path)
+
+
+def test_odd_rows_and_empty_tables(spark, scratch):
     rows = spark.createDataFrame([(None, None), (1, "a b"), (1, "a b"), (None, "a b"), (2, "")], "doc_id long, text string")
     for extra in ("key", "score", "rank", "ids", "start", "block", "pair", "count", "weight"):
         rows = rows.withColumn(extra, F.lit("own"))
     jobs = (
         lambda d: importance.resampled(d, d, percent=50, min_words=1),
-        lambda d: alignment.count_links(alignment.align_tokens(d, "doc_id", "text", BYTE_FILE, PIECE_FILE), "doc_id"),
-        lambda d: token_files.encode_documents(d, "doc_id", "text", WORD_FILE),
+        lambda d: alignment.count_links(d, "doc_id", "text", BYTE_FILE, PIECE_FILE),
+        lambda d: written(d, f"{scratch}/{uuid.uuid4().hex}"),
     )
     for job in jobs:
         assert len(job(rows).collect()) == 5 and job(rows.limit(0)).count() == 0

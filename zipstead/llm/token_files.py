@@ -7,9 +7,9 @@ their high bytes, so each plane on its own compresses well.  The end of the
 file lists the compressed size of every plane, and the key and length of every
 document, so any block can be read without the ones before it.
 
-The format is a Spark data source.  Each task writes a file of its own, and
-``index.json`` names the files in order once all are complete, so a lost or
-repeated task leaves nothing that a reader would see.
+Each task writes a file of its own, and ``index.json`` names the files in order
+once all are complete, so a lost or repeated task leaves nothing that a reader
+would see.  A Spark data source reads them back.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import json
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from zipstead.llm.token_ids import json_encoder, tokenizer_path
 from zipstead.sinks.storage import new_path
@@ -67,68 +67,55 @@ def _unpacked(data: bytes) -> np.ndarray:
     return from_planes([data[a:b] for a, b in zip(ends, ends[1:])], "<i8")
 
 
-@dataclass
-class _Written(WriterCommitMessage):
-    part: int
-    name: str
-    documents: int
-    ids: int
-
+def _write_part(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Writes the (key, ids) rows of one task to a file under ``path``, in the order they come, and names it."""
+    part = TaskContext.get().partitionId()
+    name = f"part-{part:05d}-{uuid.uuid4().hex}.ids"
+    store, folder = locate(path)
+    sizes: list[int] = []
+    keys, known, lengths = ([np.zeros(0, np.int64)] for _ in range(3))
+    with store.open_output_stream(f"{folder}/{name}") as out:
 
-class TokenFileWriter(DataSourceArrowWriter):
-    """Writes rows of (key, ids), in the order they come."""
-
-    def __init__(self, path: str):
-        self.path = path
-        store, folder = locate(path)
-        if store.get_file_info(f"{folder}/{INDEX}").type.name != "NotFound":
-            raise FileExistsError(f"{path} holds token files already")
-        store.create_dir(folder)
-
-    def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
-        part = TaskContext.get().partitionId()
-        name = f"part-{part:05d}-{uuid.uuid4().hex}.ids"
-        store, folder = locate(self.path)
-        sizes: list[int] = []
-        keys, known, lengths = ([np.zeros(0, np.int64)] for _ in range(3))
-        with store.open_output_stream(f"{folder}/{name}") as out:
-
-            def put(block: np.ndarray) -> None:
-                for plane in to_planes(block):
-                    out.write(plane)
-                    sizes.append(len(plane))
-
-            rest = np.zeros(0, "<u4")
-            for batch in batches:
-                column = batch.column("ids")
-                ids = np.concatenate((rest, column.flatten().to_numpy(zero_copy_only=False).astype("<u4")))
-                keys.append(batch.column("key").fill_null(0).to_numpy())
-                known.append(batch.column("key").is_valid().to_numpy(zero_copy_only=False))
-                lengths.append(np.diff(column.offsets.to_numpy()))
-                full = len(ids) - len(ids) % BLOCK_IDS
-                for at in range(0, full, BLOCK_IDS):
-                    put(ids[at : at + BLOCK_IDS])
-                rest = ids[full:]
-            if len(rest):
-                put(rest)
-            length = np.concatenate(lengths)
-            lists = [_packed(np.array(sizes, np.int64)), *(_packed(np.concatenate(x)) for x in (keys, known, lengths))]
-            for data in lists:
-                out.write(data)
-            out.write(_END.pack(len(sizes), len(length), *map(len, lists), _MARK))
-        return _Written(part, name, len(length), int(length.sum()))
-
-    def commit(self, messages: list[_Written | None]) -> None:
-        files = [vars(m) for m in sorted((m for m in messages if m), key=lambda m: m.part)]
-        store, folder = locate(self.path)
-        with store.open_output_stream(f"{folder}/_{INDEX}") as out:
-            out.write(json.dumps({"block_ids": BLOCK_IDS, "files": files}).encode())
-        store.move(f"{folder}/_{INDEX}", f"{folder}/{INDEX}")
+        def put(block: np.ndarray) -> None:
+            for plane in to_planes(block):
+                out.write(plane)
+                sizes.append(len(plane))
 
-    def abort(self, messages: list[_Written | None]) -> None:
-        store, folder = locate(self.path)
-        for message in filter(None, messages):
-            store.delete_file(f"{folder}/{message.name}")
+        rest = np.zeros(0, "<u4")
+        for batch in batches:
+            column = batch.column("ids")
+            ids = np.concatenate((rest, column.flatten().to_numpy(zero_copy_only=False).astype("<u4")))
+            keys.append(batch.column("key").fill_null(0).to_numpy())
+            known.append(batch.column("key").is_valid().to_numpy(zero_copy_only=False))
+            lengths.append(np.diff(column.offsets.to_numpy()))
+            full = len(ids) - len(ids) % BLOCK_IDS
+            for at in range(0, full, BLOCK_IDS):
+                put(ids[at : at + BLOCK_IDS])
+            rest = ids[full:]
+        if len(rest):
+            put(rest)
+        length = np.concatenate(lengths)
+        lists = [_packed(np.array(sizes, np.int64)), *(_packed(np.concatenate(x)) for x in (keys, known, lengths))]
+        for data in lists:
+            out.write(data)
+        out.write(_END.pack(len(sizes), len(length), *map(len, lists), _MARK))
+    yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "documents": len(length), "ids": int(length.sum())}])
+
+
+def _write(rows: DataFrame, path: str, encode: Callable = lambda batches: batches) -> None:
+    """Writes a new folder of token files from ``rows``, which ``encode`` turns into (key, ids) inside the writing task.
+
+    The driver learns the name and size of each task's file, and names the files in the index when all are complete.
+    """
+    store, folder = locate(path)
+    if store.get_file_info(f"{folder}/{INDEX}").type.name != "NotFound":
+        raise FileExistsError(f"{path} holds token files already")
+    store.create_dir(folder)
+    schema = "part long, name string, documents long, ids long"
+    files = rows.mapInArrow(lambda batches: _write_part(encode(batches), path), schema).collect()
+    with store.open_output_stream(f"{folder}/_{INDEX}") as out:
+        out.write(json.dumps({"block_ids": BLOCK_IDS, "files": [f.asDict() for f in sorted(files)]}).encode())
+    store.move(f"{folder}/_{INDEX}", f"{folder}/{INDEX}")
 
 
 @dataclass
@@ -157,7 +144,9 @@ class TokenFileReader(DataSourceReader):
             before += file["ids"]
         return spans
 
-    def read(self, span: _Span) -> Iterator[pa.RecordBatch]:
+    def read(self, span: _Span | None) -> Iterator[pa.RecordBatch]:
+        if span is None:  # an empty table has no files
+            return
         store, folder = locate(self.path)
         with store.open_input_file(f"{folder}/{span.name}") as file:
             end = file.size() - _END.size
@@ -192,7 +181,7 @@ class TokenFileReader(DataSourceReader):
 
 
 class TokenFiles(DataSource):
-    """The data source ``token_ids``: written from (key, ids), read as (key, start, ids)."""
+    """The data source ``token_ids``: documents as (key, start, ids)."""
 
     @classmethod
     def name(cls) -> str:
@@ -204,29 +193,29 @@ class TokenFiles(DataSource):
     def reader(self, schema) -> TokenFileReader:
         return TokenFileReader(self.options["path"])
 
-    def writer(self, schema, overwrite: bool) -> TokenFileWriter:
-        if overwrite:
-            raise ValueError("token files are never replaced: name a new folder")
-        return TokenFileWriter(self.options["path"])
+
+def write_token_files(encoded: DataFrame, path: str) -> None:
+    """Writes rows of (key, ids) to a new folder, in the order of the partitions and their rows."""
+    _write(encoded.select("key", "ids"), path)
 
 
-def encode_documents(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int | None = None) -> DataFrame:
-    """``key`` and token ``ids`` of each document, sorted by key over all partitions.
+def write_documents(docs: DataFrame, key: str, text: str, tokenizer: str, path: str, end_id: int | None = None) -> None:
+    """Writes the token ids of all documents to a new folder, sorted by key over all files.
 
     ``tokenizer`` is a file of the tokenizers library that every machine has.
     Strings of special tokens in a text become those tokens, and ``end_id``
     closes each document.  Null texts count as empty.  Rows without a key come
-    first; rows that share a key are sorted by text hash.  Only whole texts
-    are shuffled, before encoding, and a task encodes one text at a time.
+    first; rows that share a key are sorted by text hash.  Texts are shuffled
+    once, and a task encodes one text at a time.
     """
     close = np.array([] if end_id is None else [end_id], np.int32)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = json_encoder(tokenizer, special=True)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = json_encoder(tokenizer, special=True)
         for batch in batches:
             ids, ends, first = [], [0], 0
             for i, value in enumerate(batch.column("text"), 1):
-                ids += [encode(value.as_py() or ""), close]
+                ids += [encoder(value.as_py() or ""), close]
                 ends.append(ends[-1] + len(ids[-2]) + len(close))
                 if i == batch.num_rows or ends[-1] > BATCH_IDS:
                     rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
@@ -235,13 +224,7 @@ def encode_documents(docs: DataFrame, key: str, text: str, tokenizer: str, end_i
 
     chosen = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     order = ["key", F.xxhash64("text")]
-    return chosen.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "key long, ids array<int>")
-
-
-def write_token_files(encoded: DataFrame, path: str) -> None:
-    """Writes rows of (key, ids) to a new folder, in the order of the partitions and their rows."""
-    encoded.sparkSession.dataSource.register(TokenFiles)
-    encoded.select("key", "ids").write.format(TokenFiles.name()).mode("append").save(path)
+    _write(chosen.repartitionByRange(*order).sortWithinPartitions(*order), path, encode)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -270,5 +253,5 @@ def document_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     """All documents as token files in the shared folder, each closed by id 2, and what the files say of them."""
     path = new_path(spark, "token-ids")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    write_token_files(encode_documents(docs, "doc_id", "text", tokenizer_path("word_bpe_49k.json", tokenizer_dir), end_id=2), path)
+    write_documents(docs, "doc_id", "text", tokenizer_path("word_bpe_49k.json", tokenizer_dir), path, end_id=2)
     return checksums(read_token_files(spark, path)).withColumnRenamed("key", "doc_id")
