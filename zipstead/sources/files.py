@@ -8,9 +8,15 @@ library, other Hadoop file systems.
 
 from __future__ import annotations
 
+import io
+import sys
 from urllib.parse import unquote
 
 from pyarrow import fs
+from pyspark import cloudpickle
+
+# Tasks that open files need only pyarrow on their machines.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Names that Hadoop gives to stores which Arrow knows under another one.
 ALIASES = {"s3a": "s3", "s3n": "s3", "abfss": "abfs"}
@@ -31,3 +37,40 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(f"{scheme}:{rest}")
     host = "/".join(uri.split("/", 3)[:3])
     return fs.HadoopFileSystem.from_uri(host), unquote("/" + uri.split("/", 3)[3])
+
+
+class SeekableFile(io.RawIOBase):
+    """An open file for libraries that expect Python's own kind of file, such as ``zipfile``."""
+
+    def __init__(self, uri: str):
+        store, path = locate(uri)
+        self.file = store.open_input_file(path)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.file.read(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        start = {io.SEEK_SET: 0, io.SEEK_CUR: self.file.tell(), io.SEEK_END: self.file.size()}[whence]
+        if start + offset < 0:
+            raise OSError("a position before the start of the file")
+        return self.file.seek(start + offset)
+
+    def tell(self) -> int:
+        return self.file.tell()
+
+    def close(self) -> None:
+        self.file.close()
+        super().close()
+
+
+def open_seekable(uri: str) -> io.BufferedReader:
+    """The file at ``uri``, opened for reading at any place."""
+    return io.BufferedReader(SeekableFile(uri), 1 << 20)
