@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from zipstead.operators import KEPT, drop_last_row_per_file
 from zipstead.plans import appraisal, fact, home_values, listings, postal, sales
-from zipstead.plans.landing import pending_downloads
+from zipstead.plans.landing import landing_states, manifest_file_names, pending_downloads
 from zipstead.plans.quality import (
     FAILED, failed_checks, listing_checks, quarantine, raise_on_format_failures, source_key_validation, tracker_checks,
 )
@@ -34,6 +34,7 @@ from zipstead.schemas import (
     ZIPCODE_TABLE,
 )
 from zipstead.sources import archives, text, workbook
+from zipstead.sinks import storage
 from zipstead.sinks.snapshots import publish_table, snapshot_path, snapshot_stamp, write_snapshot
 from zipstead.sinks.warehouse import load_warehouse, read_table
 from zipstead.sources.landing import list_landed_files
@@ -41,6 +42,7 @@ from zipstead.sources.snapshots import read_snapshots
 from zipstead.sources.tables import FILE, POS
 
 Fetch = Callable[[Row], None]
+Download = Callable[[Row, str], None]
 
 # Manifest options of the three inputs of the appraisal table.
 APPRAISAL_INPUT_OPTIONS = ["appraisal_url", "tract_zip_url", "tract_map_url"]
@@ -79,6 +81,20 @@ class DeliveredFiles:
     postal: str  # ZIP archive holding one headerless tab-separated file
 
 
+#: The field of DeliveredFiles that each manifest option names a file for.
+MANIFEST_OPTIONS = {
+    "appraisal_url": "appraisals", "tract_map_url": "tract_map", "tract_zip_url": "tract_zip", "listings_url": "listings",
+    "sales_url": "tracker", "values_url": "home_values", "postal_url": "postal",
+}
+
+
+def delivered_in(manifest: DataFrame, landing: str) -> DeliveredFiles:
+    """Where the files of the manifest lie, or will lie, in the landing area."""
+    named = manifest_file_names(manifest).join(manifest.select("entry_id", "option"), "entry_id")
+    rows = named.where(F.col("option").isin(list(MANIFEST_OPTIONS))).collect()
+    return DeliveredFiles(**{MANIFEST_OPTIONS[r.option]: f"{landing.rstrip('/')}/{r.target_path}" for r in rows})
+
+
 TRACT_MAP_USED = T.StructType([
     T.StructField("GEOID_TRACT_20", T.LongType()), T.StructField("GEOID_TRACT_10", T.LongType()),
 ])
@@ -124,6 +140,39 @@ def fetch_missing(
     return [row.entry_id for row in fetched]
 
 
+def into_landing(spark: SparkSession, landing: str, download: Download) -> Fetch:
+    """A fetch that leaves no partial file: ``download(entry, path)`` writes to a hidden path first.
+
+    Only a complete file takes its place in the landing area, so a download
+    that breaks off counts as missing in the next run.
+    """
+
+    def fetch(entry: Row) -> None:
+        target = f"{landing.rstrip('/')}/{entry.target_path}"
+        staging = storage.staging_path(target.rsplit("/", 1)[0])
+        try:
+            download(entry, staging)
+            storage.put_in_place(spark, staging, target)
+        finally:
+            storage.remove_own_staging(spark, staging)
+
+    return fetch
+
+
+def refetch_incomplete(
+    spark: SparkSession, manifest: DataFrame, landing: str, sizes: DataFrame, fetch: Fetch
+) -> DataFrame:
+    """Fetch the files that are missing, empty or of another size than the remote one; leave all others untouched.
+
+    ``sizes`` holds the entry_id and size_bytes of each remote file.  Returns
+    the state in which each target path was found, and whether it was fetched.
+    """
+    states = landing_states(manifest, list_landed_files(spark, landing), sizes).collect()
+    found = spark.createDataFrame(states, "target_path string, found string")
+    fetch_missing(manifest, found.where("found = 'complete'").select(F.col("target_path").alias("path")), fetch)
+    return found.withColumn("fetched", F.col("found") != "complete")
+
+
 def fetch_then_read(
     spark: SparkSession, manifest: DataFrame, landing: str, files: DeliveredFiles, fetch: Fetch, presence_check: bool = True
 ) -> Sources:
@@ -145,11 +194,11 @@ def _saved_count(spark: SparkSession, root: str, table: str, stamp: str) -> int:
 
 def appraisal_table_etl(
     spark: SparkSession, src: Sources, out_root: str, fetch: Fetch | None = None,
-    at: dt.datetime | str | None = None,
+    at: dt.datetime | str | None = None, presence_check: bool = True,
 ) -> DataFrame:
     """Fetch the appraisal inputs if missing, build the ZIP-year appraisal table,
     save it as a new snapshot of zip_uad_table and return the saved rows."""
-    src.fetched += fetch_missing(src.manifest, src.landed, fetch, APPRAISAL_INPUT_OPTIONS)
+    src.fetched += fetch_missing(src.manifest, src.landed, fetch, APPRAISAL_INPUT_OPTIONS, presence_check)
     t1 = appraisal.appraisal_by_zip_year(src.appraisals, src.tract_map, src.tract_zip)
     stamp = write_snapshot(t1, out_root, APPRAISAL_TABLE, at)
     return spark.read.parquet(snapshot_path(out_root, APPRAISAL_TABLE, stamp))
@@ -224,6 +273,7 @@ def house_price_etl(
     publish: bool = True, load: bool = True, fetch: Fetch | None = None,
     at: dt.datetime | str | None = None,
     published: Iterable[str] = PUBLISHED_TABLES, loaded: Iterable[str] = LOADED_TABLES,
+    presence_check: bool = True,
 ) -> DataFrame:
     """The whole flow: build and save, then publish and load as flagged.
 
@@ -232,7 +282,7 @@ def house_price_etl(
     distinct rows over all snapshots of the ``loaded`` tables to the
     warehouse.  Returns, per destination table, the rows it holds afterwards.
     """
-    build_house_price_tables(spark, src, out_root, fetch, at)
+    build_house_price_tables(spark, src, out_root, fetch, at, presence_check=presence_check)
     report: list[tuple[str, str, int]] = []
     if publish and bucket_root is not None:
         for table in published:
@@ -247,3 +297,26 @@ def house_price_etl(
         T.StructField("row_count", T.LongType()),
     ])
     return spark.createDataFrame(report, schema)
+
+
+def house_price_etl_from_manifest(
+    spark: SparkSession, manifest: DataFrame, landing: str, out_root: str, fetch: Fetch,
+    presence_check: bool = True, appraisal_presence_check: bool | None = None,
+    bucket_root: str | None = None, warehouse: str | None = None, publish: bool = False, load: bool = False,
+    at: dt.datetime | str | None = None,
+) -> list[int]:
+    """The whole flow in one call: fetch what the landing area lacks, build the tables from its files, save them.
+
+    A rerun fetches nothing that has landed.  Without ``presence_check`` every
+    file is fetched again; ``appraisal_presence_check`` decides for the three
+    appraisal inputs alone.  Publishing and loading follow as in
+    :func:`house_price_etl`.  Returns the manifest entries that were fetched.
+    """
+    landed = list_landed_files(spark, landing)
+    appraisal_check = presence_check if appraisal_presence_check is None else appraisal_presence_check
+    others = [o for o in MANIFEST_OPTIONS if o not in APPRAISAL_INPUT_OPTIONS]
+    fetched = fetch_missing(manifest, landed, fetch, APPRAISAL_INPUT_OPTIONS, appraisal_check)
+    fetched += fetch_missing(manifest, landed, fetch, others, presence_check)
+    sources = read_delivered(spark, delivered_in(manifest, landing))
+    house_price_etl(spark, sources, out_root, bucket_root, warehouse, publish, load, at=at)
+    return fetched

@@ -76,6 +76,19 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def put_in_place(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the file ``src`` to ``dst`` in one step, over an earlier version if there is one."""
+    jvm = spark.sparkContext._jvm
+    _, source = _fs(spark, src)
+    fs, target = _fs(spark, dst)
+    fs.mkdirs(target.getParent())
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(source, target, options)
+
+
 def remove_own_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder created by this process in the same call."""
     fs, p = _fs(spark, path)
