@@ -3,19 +3,20 @@
 Two texts are linked if the Jaccard similarity of their sets of five-word
 shingles is at least 0.8.  Candidates are found by splitting: in each run, all
 texts are split by a sampled shingle (the one with the smallest value under a
-random hash), which similar texts mostly share.  Groups that are still large
-are split again by the next sampled shingle; in small groups all pairs are
-compared by their sketches.  Runs with other samples repeat this until a linked
-pair is missed with a chance below one in a thousand; texts whose groups need
-more splits get more runs.  Candidates that hang together are then compared
-exactly on their whole sets.
+random hash), which similar texts mostly share.  In small groups all pairs are
+compared by their sketches.  In large ones each text is compared with one text,
+the group's pivot: texts very close to it are done, and the others are split
+again by the next sampled shingle.  Runs with other samples repeat this until a
+linked pair is missed with a chance below one in a thousand; texts whose groups
+need more splits get more runs.  Candidates that hang together are then
+compared exactly on their whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from math import ceil, log
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -34,38 +35,55 @@ SIMILARITY = 0.8
 RUNS = 8
 DEPTH = 8
 FIRST_SPLIT = 2
-#: Runs by number of splits, so that a pair at the threshold is missed in all of
-#: them with a chance below one in a thousand.
-RUNS_AFTER = [max(RUNS, ceil(log(0.001) / log(1 - SIMILARITY**splits))) for splits in range(1, DEPTH + 1)]
 #: Groups up to this size are compared pair by pair.
 SMALL = 64
 #: Share of equal sketch values from which a pair is a candidate: four standard
 #: deviations below the threshold.
 SKETCH = RUNS * DEPTH
 LIKELY = 0.8 - 4 * 0.05
+#: Sketch values in which a text may differ from its group's pivot and be done.
+#: A likely partner of such a text differs from the pivot in so many more values
+#: at most as two likely texts do from each other, and is linked with it.
+CLOSE = 6
+LINKED = CLOSE + int((1 - LIKELY) * SKETCH)
 #: Shingles that one task compares exactly; larger groups are dealt in blocks.
 #: A text counts as 750 at least, so that a block has 2000 texts at most.
 BLOCK_SHINGLES = 1_500_000
 LEAST_SHINGLES = 750
 
 
-def _minima(texts: list[str | None], size: int = SKETCH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text numbers with words, their shingle counts and their first ``size`` minima."""
+def _runs_after(splits: int) -> int:
+    """Runs that miss a pair at the threshold with a chance below one in a thousand.
+
+    Each run draws its samples from the same SKETCH values, of which the pair shares k.
+    """
+    together = [comb(k, splits) / comb(SKETCH, splits) for k in range(SKETCH + 1)]
+    chance = [comb(SKETCH, k) * SIMILARITY**k * (1 - SIMILARITY) ** (SKETCH - k) for k in range(SKETCH + 1)]
+    runs = RUNS
+    while sum(c * (1 - t) ** runs for c, t in zip(chance, together)) > 0.001:
+        runs += 1
+    return runs
+
+
+RUNS_AFTER = [_runs_after(splits) for splits in range(1, DEPTH + 1)]
+
+
+def _minima(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text numbers with words, their shingle counts and their sketches."""
     owner, value = shingles(find_words(texts), SHINGLE_WORDS)
     value = (value >> np.uint64(32)).astype(np.uint32)
     rng = np.random.default_rng(5)
-    most = max(RUNS_AFTER) * DEPTH
-    salt = rng.integers(0, 1 << 32, most, dtype=np.uint64).astype(np.uint32)
-    factor = (rng.integers(0, 1 << 31, most, dtype=np.uint64) * 2 + 1).astype(np.uint32)
+    salt = rng.integers(0, 1 << 32, SKETCH, dtype=np.uint64).astype(np.uint32)
+    factor = (rng.integers(0, 1 << 31, SKETCH, dtype=np.uint64) * 2 + 1).astype(np.uint32)
     head = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else np.zeros(0, np.int64)
     count = np.diff(np.concatenate((head, [len(owner)])))
-    out = np.full((len(head), size), 0xFFFFFFFF, np.uint32)
+    out = np.full((len(head), SKETCH), 0xFFFFFFFF, np.uint32)
     first = 0
     while first < len(head):  # a few thousand shingles at a time stay in the processor's cache
         last = max(int(np.searchsorted(head, head[first] + 30_000)), first + 1)
         begin, end = head[first], head[last] if last < len(head) else len(owner)
         part, at = value[begin:end], head[first:last] - begin
-        for k in range(size):
+        for k in range(SKETCH):
             mixed = (part ^ salt[k]) * factor[k]
             out[first:last, k] = np.minimum.reduceat(mixed ^ (mixed >> np.uint32(15)), at)
         first = last
@@ -80,7 +98,7 @@ def _binary(values: np.ndarray) -> pa.Array:
 
 def _marks(minima: np.ndarray) -> np.ndarray:
     """A byte of each sketch value: it tells unequal ones apart in 255 of 256 cases."""
-    return minima[:, :SKETCH].astype(np.uint8)
+    return minima.astype(np.uint8)
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
@@ -96,31 +114,48 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return texts.select("id", "text").mapInArrow(run, "id long, shingles long, sketch binary, marks binary")
 
 
-def _more_samples(texts: DataFrame) -> DataFrame:
-    """id, marks, run and sample for the runs after the first RUNS, up to each text's number ``runs``."""
+def _more_samples(sketches: DataFrame) -> DataFrame:
+    """id, marks, run and sample for the runs after the first RUNS, up to each text's number ``runs``.
+
+    Each run takes other values of the sketch, so the texts are not read again.
+    """
+    rng = np.random.default_rng(11)
+    chosen = [rng.permutation(SKETCH)[:DEPTH] for _ in range(max(RUNS_AFTER))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, runs = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
-            for first, texts in text_groups(batch.column(1).to_pylist()):
-                row, _, minima = _minima(texts, int(runs[first : first + len(texts)].max()) * DEPTH)
-                row = row + first
-                for k in range(RUNS, minima.shape[1] // DEPTH):
-                    own = runs[row] > k
-                    sample = minima[own, k * DEPTH : (k + 1) * DEPTH]
-                    columns = [pa.array(ids[row[own]]), _binary(_marks(minima[own])), pa.array(np.full(len(sample), k, np.int32)), _binary(sample)]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "marks", "run", "sample"])
+            runs = batch.column("runs").to_numpy()
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)
+            for k in range(RUNS, int(runs.max(initial=0))):
+                own = np.flatnonzero(runs > k)
+                ids, marks = (batch.column(c).take(pa.array(own)) for c in ("id", "marks"))
+                sample = _binary(sketch[own][:, chosen[k]])
+                yield pa.RecordBatch.from_arrays([ids, marks, pa.array(np.full(len(own), k, np.int32)), sample], ["id", "marks", "run", "sample"])
+
+    return sketches.select("id", "marks", "sketch", "runs").mapInArrow(run, "id long, marks binary, run int, sample binary")
 
-    return texts.select("id", "text", "runs").mapInArrow(run, "id long, marks binary, run int, sample binary")
 
+def _beside_pivots(large: DataFrame) -> DataFrame:
+    """``large`` with ``apart``: in how many sketch values each text differs from the lowest id of its path."""
+    pivots = large.where("id = low").select("path", F.col("marks").alias("pivot"))
+    rows = large.where("id != low").join(pivots, "path").select("id", "low", "marks", "run", "sample", "pivot")
 
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """Groups small enough to compare (path, id, marks), links inside groups that
-    never get small, and the number of splits of each text that needs more than the first.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, pivot = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("marks", "pivot"))
+            apart = pa.array((own != pivot).sum(axis=1).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], apart], [*batch.schema.names[:5], "apart"])
+
+    return rows.mapInArrow(run, "id long, low long, marks binary, run int, sample binary, apart int")
+
+
+def _split(rows: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """Links (a, b) that join all likely pairs of the groups, and the number of
+    splits of each text that needs more than the first.
 
     ``rows`` has id, marks, run and sample.  A path is the hash of the sampled shingles so far.
     """
-    small, links, deep = None, None, None
+    small, links, deep = None, [], None
     for depth in range(FIRST_SPLIT, DEPTH + 1):
         placed = rows.withColumn("path", F.xxhash64("run", F.expr(f"substring(sample, 1, {4 * depth})")))
         sizes = placed.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low")).where("n > 1")
@@ -128,30 +163,40 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame | No
         ready = sized.where(F.col("n") <= SMALL).select("path", "id", "marks")
         small = ready if small is None else small.unionAll(ready)
         large = sized.where(F.col("n") > SMALL)
-        rows = large.select("id", "marks", "run", "sample")
-        if rows.isEmpty():
+        if large.isEmpty():
             break
-        if depth < DEPTH:
-            reached = large.select("id", F.lit(depth + 1).alias("splits")).distinct()
-            deep = reached if deep is None else deep.unionAll(reached)
-        else:
-            links = large.where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
-    return small, links, None if deep is None else deep.groupBy("id").agg(F.max("splits").alias("splits"))
+        if depth == DEPTH:
+            links.append(large.where("id != low").select(F.col("id").alias("a"), F.col("low").alias("b")))
+            break
+        compared = saved(_beside_pivots(large), "pivots")
+        links.append(compared.where(F.col("apart") <= LINKED).select(F.col("id").alias("a"), F.col("low").alias("b")))
+        rows = compared.where(F.col("apart") > CLOSE).select("id", "marks", "run", "sample")
+        reached = rows.select("id", F.lit(depth + 1).alias("splits")).distinct()
+        deep = reached if deep is None else deep.unionAll(reached)
+    return [_compare_small(small), *links], None if deep is None else deep.groupBy("id").agg(F.max("splits").alias("splits"))
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+def _candidates(sketches: DataFrame) -> DataFrame:
     """Links (a, b) that join all likely pairs."""
     sample = F.expr(f"substring(sketch, run * {4 * DEPTH} + 1, {4 * DEPTH})").alias("sample")
     rows = sketches.select("id", "marks", "sketch", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
-    small, dense, deep = _split(rows.select("id", "marks", "run", sample))
-    edges = [_compare_small(small), dense]
+    edges, deep = _split(rows.select("id", "marks", "run", sample))
     if deep is not None:
         runs = F.element_at(F.array(*map(F.lit, RUNS_AFTER)), F.col("splits")).alias("runs")
-        wanted = texts.join(deep.select("id", runs).where(F.col("runs") > RUNS), "id").dropDuplicates(["id"])
-        small, dense, _ = _split(_more_samples(wanted))
-        edges += [_compare_small(small), dense]
-    found = [e for e in edges if e is not None]
-    return reduce(DataFrame.unionAll, found)
+        edges += _split(_more_samples(sketches.join(deep.select("id", runs).where(F.col("runs") > RUNS), "id")))[0]
+    return _fewer_links(reduce(DataFrame.unionAll, edges))
+
+
+def _fewer_links(edges: DataFrame) -> DataFrame:
+    """Links that join the same texts, about one per text.
+
+    A text has one link per run and split at most, so its links fit in an
+    array.  It keeps the lowest one, which its other partners are linked with.
+    """
+    found = edges.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("others"))
+    low = F.get("others", F.lit(0))
+    pairs = F.transform("others", lambda b: F.struct(F.when(b == low, F.col("a")).otherwise(b).alias("a"), low.alias("b")))
+    return found.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
 
 
 def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -258,7 +303,7 @@ def _classified(docs: DataFrame, key: str, text: str) -> DataFrame:
     groups = saved(slim.groupBy("id").agg(F.min("key").alias("low"), F.count(F.lit(1)).alias("copies")), "texts")
 
     sketches = saved(_sketches(distinct).dropDuplicates(["id"]), "sketches")
-    likely = components(_candidates(distinct, sketches))
+    likely = components(_candidates(sketches))
 
     sizes = likely.join(sketches.select("id", "shingles"), "id").groupBy("root").agg(F.sum(F.greatest("shingles", F.lit(LEAST_SHINGLES))).alias("total"))
     dealt = likely.join(sizes, "root").join(groups, "id").select(
