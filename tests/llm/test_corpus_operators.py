@@ -50,6 +50,7 @@ OPERATORS = {
     "quality": quality.clean_lines,
     "kept": quality.keep_clean_documents,
     "shards": sharding.shard_documents,
+    "sharded": sharding.sharded_texts,
     "mix": mixing.interleave,
     "mixed": mixing.mixed_documents,
     "near": near_duplicates.near_duplicates,
@@ -62,7 +63,7 @@ OPERATORS = {
     "urls": lambda d: url_rules.judge_urls(d, url="text"),
     "pages": lambda d: html_text.extract_text(d, html="text", into="main"),
 }
-ONE_ROW_EACH = {"quality", "shards", "near", "archives", "urls", "pages"}
+ONE_ROW_EACH = {"quality", "shards", "sharded", "near", "archives", "urls", "pages"}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -117,6 +118,15 @@ def test_mix_reads_every_document(corpus):
     assert len({(r.doc_id, r.epoch) for r in rows}) == len(rows)
 
 
+def test_small_sources_are_read_a_limited_number_of_times(spark):
+    rows = [(0, "tiny", "x" * 10)] + [(i, "large", "y" * 100) for i in range(1, 3001)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for readings in (1, 4):
+        found = mixing.interleave(docs, block_bytes=100, readings=readings).groupBy("doc_id").count().collect()
+        times = {r.doc_id: r["count"] for r in found}
+        assert times == {0: readings, **dict.fromkeys(range(1, 3001), 1)}
+
+
 def test_archives_return_every_payload(spark):
     long = "é<p>\r\n0\r\n\r\n" * 300_000  # three segments
     html = [long, long, "x" * 99, "x" * 99, "y" * 100, "y" * 100, None, ""]
@@ -172,6 +182,21 @@ def test_near_duplicates_match_brute_force(corpus):
         assert (row.class_doc_id, row.links) == (min(group), len(links.get(row.doc_id, ())))
 
 
+def test_texts_near_a_pivot_keep_their_other_partners(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL", 3)
+    rng = random.Random(23)
+    base = prose(rng, 400).split()
+    texts = []
+    for k in range(60):  # a chain: each text is linked with its neighbours, the ends are far apart
+        texts.append(" ".join([f"new{j}" for j in range(k * 6)] + base[k * 6 :]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs).collect()
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    close = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    assert {r.doc_id: r.links for r in rows} == {i: sum(close(a, b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert {r.class_doc_id for r in rows} == {0}
+
+
 def test_pairs_are_found_among_many_texts_of_common_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SMALL", 3)  # splits as deep as a far larger family needs
     rng = random.Random(17)

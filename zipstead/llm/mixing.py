@@ -19,6 +19,8 @@ PERIOD = 1000
 BLOCK_BYTES = 1 << 16
 #: Shares are raised to this power and scaled to sum to one: small sources gain.
 FLATTEN = 0.7
+#: Times that a source is read at most; its share then goes to the others.
+READINGS = 4
 #: More sources than this must be grouped first; the plan of slots stays under 1 MB.
 MAX_SOURCES = 2000
 
@@ -96,14 +98,16 @@ def _slot_of(block: Column, parts: Column) -> Column:
 
 def interleave(
     docs: DataFrame, source: str = "source", text: str = "text", order: list[str] = ("doc_id",),
-    weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES, into: str = "mix",
+    weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES, into: str = "mix", readings: int = READINGS,
 ) -> DataFrame:
     """``docs`` in mixed order, with a struct column ``into``: epoch, block, slot, offset.
 
     Sorting by ``slot`` and ``offset`` gives the mix.  It ends when the source
     that lasts longest has been read once; the others start over as often as
-    their weights ask, and ``epoch`` counts the readings.  So every document
-    appears at least once and the weights hold to the end.
+    their weights ask, but are read ``readings`` times at most, and ``epoch``
+    counts the readings.  So every document appears at least once.  The slots
+    of a source that is used up stay empty, which leaves its share to the
+    others in proportion to their weights.
 
     Null sources form a source of their own.  Null and empty texts take one
     byte.  Rows equal in source, ``order`` and text size stand in any order
@@ -125,7 +129,7 @@ def interleave(
     last = F.col("_blocks") - 1
     until = F.max(_slot_of(last, parts)).over(Window.partitionBy())
     begun = F.size(F.filter("_slots", lambda slot: slot <= F.col("_until") % F.col("_period")))
-    plan = plan.withColumn("_until", until).withColumn("_quota", F.floor(F.col("_until") / F.col("_period")) * parts + begun)
+    plan = plan.withColumn("_until", until).withColumn("_quota", F.least(F.floor(F.col("_until") / F.col("_period")) * parts + begun, readings * F.col("_blocks")))
     return (
         placed.join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_of")))
         .withColumn("_block", F.floor(F.col("_at") / block_bytes))
@@ -151,6 +155,8 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` sorted into the mix, repeated documents included; same columns."""
-    mixed = interleave(docs, into="_mix")
-    return mixed.orderBy("_mix.slot", "_mix.offset").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` as often as the mix reads each of them; same columns.
+
+    The rows are not sorted into the mix: they are meant to be shuffled next.
+    """
+    return interleave(docs, into="_mix").select(*[F.col(f"`{c}`") for c in docs.columns])

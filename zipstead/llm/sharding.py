@@ -84,6 +84,11 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shard_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
+def sharded_texts(docs: DataFrame, shards: int = 40, seed: int = 20240229) -> DataFrame:
+    """``docs`` with all its columns, and the shard and slot of each row."""
+    return assign_shards(docs, "doc_id", shards, seed, also_by=["text"])
+
+
 def shard_documents(docs: DataFrame, shards: int = 40, seed: int = 20240229) -> DataFrame:
     """Shard and slot of each document; ``law`` says what is held equal: the row counts."""
     placed = assign_shards(measured_documents(docs), "doc_id", shards, seed, also_by=["size", "text_crc32"])
