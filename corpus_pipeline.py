@@ -33,8 +33,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def shard_assignment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each row of the mix its shard and its slot there."""
-    return sharding.shard_documents(docs)
+    """Gives each row of the mix, with its text, a shard and a slot there."""
+    return sharding.sharded_texts(docs)
 
 
 STAGES = [
@@ -47,7 +47,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The shards of all documents under ``sf_dir``."""
+    """The cleaned and mixed texts of all documents under ``sf_dir``, each with its shard and slot."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
