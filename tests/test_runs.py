@@ -73,3 +73,12 @@ def test_rows_that_differ_only_in_the_place_of_a_null_are_distinct(spark):
     rows = spark.createDataFrame([(1.0, None), (None, 1.0), (None, 1.0), (float("nan"), 0.0), (float("nan"), -0.0)], "a double, b double")
     (found,) = repeated_row_counts({"t": rows}).collect()
     assert (found.row_count, found.distinct_rows, found.repeated_rows) == (5, 3, 2)
+
+
+def test_a_zip_that_never_falls_or_recovers_has_no_such_dates(spark):
+    from zipstead.plans.home_value_history import home_value_worst_fall
+
+    months = ["zhvi_2024_01_31", "zhvi_2024_02_29", "zhvi_2024_03_31"]
+    index = spark.createDataFrame([(1, 10.0, 11.0, 12.0), (2, 10.0, 8.0, 9.0), (3, 10.0, 5.0, 10.0)], ["RegionName", *months])
+    got = {r[0]: (round(r[1], 6), *(d and d.month for d in r[2:])) for r in home_value_worst_fall(index).collect()}
+    assert got == {1: (0.0, None, None, None), 2: (0.2, 1, 2, None), 3: (0.5, 1, 2, 3)}

@@ -50,9 +50,10 @@ def home_value_worst_fall(hvi: DataFrame) -> DataFrame:
     return found.select(
         "zip",
         F.coalesce("worst.fall", F.lit(0.0)).alias("fall"),
-        dates[-F.col("worst.peak")].alias("peak_month"),
-        dates[-F.col("worst.trough")].alias("trough_month"),
-        dates[F.col("recovered")].alias("recovered_month"),
+        # With get() a missing place gives no date; [] would take it for a number.
+        F.get(dates, -F.col("worst.peak")).alias("peak_month"),
+        F.get(dates, -F.col("worst.trough")).alias("trough_month"),
+        F.get(dates, F.col("recovered")).alias("recovered_month"),
     )
 
 
