@@ -41,6 +41,16 @@ def test_part_files_of_one_delivery_lose_one_row(spark, scratch, sf001):
     assert sorted(map(str, jobs.listings_by_zip_year(spark, f"{scratch}/parts").collect())) == want
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_each_of_several_deliveries_in_one_dataset_loses_its_summary_row(spark, scratch, parts):
+    # Made-up rows of two deliveries.
+    rows = [("202401", "00601", 1.0), ("Total", None, None), ("202401", "00602", 2.0), ("202402", "00602", 3.0), ("Total", None, None)]
+    table = spark.createDataFrame(rows, "month_date_yyyymm string, postal_code string, median_listing_price double").coalesce(1)
+    table.write.option("maxRecordsPerFile", -(-len(rows) // parts)).parquet(f"{scratch}/listing_metrics.parquet")
+    got = sorted((r.zip, r.month.month, r.median_listing_price) for r in jobs.listing_rows_clean(spark, scratch).collect())
+    assert got == [(601, 1, 1.0), (602, 1, 2.0), (602, 2, 3.0)]
+
+
 @pytest.mark.parametrize("value", ["12d", "1f", "0x1"])
 def test_numbers_with_a_suffix_fail(spark, scratch, value):
     with open(f"{scratch}/x.csv", "w") as f:

@@ -92,12 +92,16 @@ _LISTING_MEASURES = [
     "pending_ratio", "quality_flag",
 ]
 
+# Neither the last row nor, where that is a summary row, another one.
+_NOT_SUMMARY = """_pos < (SELECT max(_pos) FROM numbered) AND (month_date_yyyymm IS DISTINCT FROM 'Total'
+  OR (SELECT arg_max(coalesce(month_date_yyyymm, ''), _pos) FROM numbered) <> 'Total')"""
+
 LISTING_ROWS_CLEAN = f"""
 WITH numbered AS (SELECT *, row_number() OVER () AS _pos FROM listing_metrics)
 SELECT CAST(postal_code AS BIGINT) AS zip,
        CAST(strptime(month_date_yyyymm, '%Y%m') AS DATE) AS month,
        {", ".join(f"{_n(c)} AS {c}" for c in _LISTING_MEASURES)}
-FROM numbered WHERE _pos < (SELECT max(_pos) FROM numbered)
+FROM numbered WHERE {_NOT_SUMMARY}
 """
 
 LISTINGS_BY_ZIP_YEAR = f"""
@@ -352,7 +356,7 @@ REPEATED_ROW_COUNTS = " UNION ALL ".join(
 
 SOURCE_KEY_VALIDATION = """
 WITH numbered AS (SELECT *, row_number() OVER () AS _pos FROM listing_metrics),
-lm AS (SELECT * FROM numbered WHERE _pos < (SELECT max(_pos) FROM numbered)),
+lm AS (SELECT * FROM numbered WHERE """ + _NOT_SUMMARY + """),
 us AS (SELECT * FROM postal_codes WHERE country_code = 'US')
 SELECT 'listing_metrics' AS table_name, 'postal_code_format' AS check_name,
        count(*) FILTER (WHERE NOT coalesce(regexp_full_match(postal_code, '[0-9]{5}'), false)) AS failing_rows,
@@ -564,7 +568,7 @@ STEP_FILTER_EQUALS = "SELECT * FROM appraisal_stats WHERE PURPOSE = 'Both' AND S
 STEP_DROP_FOOTER = f"""
 WITH numbered AS (SELECT *, row_number() OVER () AS _pos FROM listing_metrics)
 SELECT month_date_yyyymm, postal_code, zip_name, {", ".join(_LISTING_MEASURES)}
-FROM numbered WHERE _pos < (SELECT max(_pos) FROM numbered)
+FROM numbered WHERE {_NOT_SUMMARY}
 """
 
 STEP_CROSSWALK = f"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from zipstead import operators as ops
 from zipstead.functions import guarded, missing_as_null, parse_year_month, to_long_strict, year_of
 from zipstead.plans import appraisal, home_values, sales
+from zipstead.plans.listings import without_summary_rows
 from zipstead.schemas import (
     APPRAISAL_SERIES,
     APPRAISAL_SERIES_CODES,
@@ -73,7 +74,7 @@ def filter_equals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_footer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw listing rows without each delivered file's last row, as text and numbers."""
-    rows = ops.drop_last_row_per_file(_src(spark, source_dir).listings, FILE, POS)
+    rows = without_summary_rows(_src(spark, source_dir).listings)
     return rows.drop(ops.KEPT, FILE, POS)
 
 
@@ -122,7 +123,7 @@ def left_join_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def harmonize_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The listing rollup grouped under its delivered key names, then given the keys zip and year."""
-    rows = ops.drop_last_row_per_file(_src(spark, source_dir).listings, FILE, POS)
+    rows = without_summary_rows(_src(spark, source_dir).listings)
     kept = F.col(ops.KEPT)
     typed = rows.select(
         guarded(kept, to_long_strict("postal_code", "listing postal_code is not an integer")).alias("postal_code"),
