@@ -192,3 +192,16 @@ def test_odd_rows_and_empty_tables(spark, scratch):
     )
     for job in jobs:
         assert len(job(rows).collect()) == 5 and job(rows.limit(0)).count() == 0
+
+
+def test_an_encoder_forgets_words_that_do_not_recur(monkeypatch):
+    from zipstead.llm import token_ids
+
+    monkeypatch.setattr(token_ids, "REMEMBERED", 100)
+    asked = []
+    encode = lambda pieces: asked.extend(pieces) or [[len(p), int(p)] for p in pieces]
+    encoder = token_ids.Encoder(encode)
+    for i in range(1000, 3000):
+        assert encoder(f"7 {i}").tolist() == [1, 7, 5, i]
+        assert len(encoder.known) + len(encoder.older) <= 204
+    assert asked.count("7") == 1 and len(asked) == 2001
