@@ -213,6 +213,19 @@ def test_pairs_are_found_among_many_texts_of_common_blocks(spark, monkeypatch):
     assert sum(named[2 * k] != named[2 * k + 1] for k in range(300)) <= 1
 
 
+def test_hundreds_of_texts_around_one_passage_need_no_more_samples(spark, monkeypatch):
+    rng = random.Random(17)
+    passage = prose(rng, 70)
+    texts = [f"{passage} {prose(rng, 25)}" for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, f"{texts[7]} more")], "doc_id long, text string")
+    again = []
+    more_samples = near_duplicates._more_samples
+    monkeypatch.setattr(near_duplicates, "_more_samples", lambda rows: again.append(rows.count()) or more_samples(rows))
+    rows = near_duplicates.near_duplicates(docs).collect()
+    assert {r.doc_id: (r.class_doc_id, r.links) for r in rows} == {k: (k, 0) for k in range(300)} | {7: (7, 1), 300: (7, 1)}
+    assert not again
+
+
 def test_one_row_stays_of_each_class_with_repeated_reused_and_missing_keys(spark):
     rng = random.Random(13)
     a, b, c, d, e = (prose(rng, 60) for _ in range(5))

@@ -35,8 +35,9 @@ SIMILARITY = 0.8
 RUNS = 8
 DEPTH = 8
 FIRST_SPLIT = 2
-#: Groups up to this size are compared pair by pair.
-SMALL = 64
+#: Groups up to this size are compared pair by pair, at some 30 microseconds a text.
+#: Splitting them further would cost each text many more runs.
+SMALL = 1024
 #: Share of equal sketch values from which a pair is a candidate: four standard
 #: deviations below the threshold.
 SKETCH = RUNS * DEPTH
@@ -218,12 +219,14 @@ def _compare_small(small: DataFrame) -> DataFrame:
 
     def links(path: np.ndarray, ids: np.ndarray, sketch: np.ndarray) -> pa.RecordBatch:
         pairs_a, pairs_b = [], []
+        same = np.arange(len(ids))
         for lag in range(1, SMALL):
-            same = np.flatnonzero(path[lag:] == path[:-lag])
+            same = same[: np.searchsorted(same, len(ids) - lag)]
+            same = same[path[same + lag] == path[same]]
             if not len(same):
                 break
             for part in np.array_split(same, len(same) // 50_000 + 1):
-                likely = part[(sketch[part + lag] == sketch[part]).mean(axis=1) >= LIKELY]
+                likely = part[(sketch[part + lag] == sketch[part]).sum(axis=1, dtype=np.uint8) >= LIKELY * SKETCH]
                 pairs_a.append(likely + lag)
                 pairs_b.append(likely)
         a, b = (np.concatenate([np.zeros(0, np.int64), *p]) for p in (pairs_a, pairs_b))
