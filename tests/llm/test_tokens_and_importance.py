@@ -53,6 +53,27 @@ def test_cut_texts_have_the_ids_of_whole_texts():
         assert token_ids.piece_encoder(PIECE_FILE)(f" {text}").tolist() == model.encode(text)
 
 
+def test_plain_parts_skip_the_whole_tokenizer_and_keep_its_ids():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(WORD_FILE)
+    encoder = token_ids.json_encoder.__wrapped__(WORD_FILE, True)
+    careful, seen = encoder.encode, []
+    encoder.encode = lambda pieces: seen.extend(pieces) or careful(pieces)
+
+    def same(text: str) -> bool:
+        return encoder(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+    letters = [c for c in map(chr, range(0x250)) if token_ids.PLAIN.fullmatch(c)] + [chr(c) for c in range(0x400, 0x500) if token_ids.PLAIN.fullmatch(chr(c))]
+    assert all(map(same, ["Don't say WE'LL 'Tis 'sam it''s x's1 42nd!?... </w> a</w>b", " ".join(letters), "".join(letters), "Ünï's Ёлка-2, ǅ"]))
+    assert seen == []
+    odd = ["e\u0301t\u00e9 \u0301a", "a\u00a0b\u2003c\x85d", "x\x00y \x1c z\x7f", "İstanbul ΟΔΟΣ ΣΑΣ", "한국어 中文。 ½ ²x ª", "e\u0327\u0301's", "<|endoftext|>A<|startoftext|> b", "\U0001f600a b"]
+    assert all(map(same, odd))
+    rng = random.Random(7)
+    signs = "aBst'’ré\u0301İΣσ1½.<|>/w \n\t\x1c\u00a0中ж"
+    assert all(same("".join(rng.choices(signs, k=rng.randint(1, 60)))) for _ in range(3000))
+
+
 def test_remembered_pieces_stay_bounded(monkeypatch):
     monkeypatch.setattr(token_ids, "REMEMBERED", 10)
     encode = token_ids.Encoder(lambda pieces: [[len(p)] for p in pieces])
