@@ -115,6 +115,31 @@ def test_spans_of_a_file_share_its_documents(spark, scratch, monkeypatch):
     assert len(spans) > 50 and [(r["key"], r["ids"]) for r in found] == rows
 
 
+def test_new_words_are_encoded_together():
+    tokens = [b" ", b"a", b"b", b"c", b"a b", b"x"]
+    alone = []
+
+    def join(text: str) -> list[int]:  # the longest token first; capitals become small letters
+        ids, rest = [], text.lower().encode()
+        while rest:
+            ids.append(max((t for t in tokens if rest.startswith(t)), key=len))
+            rest = rest[len(ids[-1]) :]
+        return [tokens.index(t) for t in ids]
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        alone.extend(pieces)
+        return [join(p) for p in pieces]
+
+    def whole(text: str) -> list[int] | None:
+        found = alignment.Vocabulary(alignment.JoiningEncoder(encode, token_ids.WORDS, join, tokens)).whole(text)
+        return None if found is None else found.tolist()
+
+    assert whole(" cab b c") == [0, 3, 1, 2, 0, 2, 0, 3] and alone == []
+    assert whole(f" c {'x' * 99}") == [0, 3, 0] + [5] * 99 and alone == [f" {'x' * 99}"]
+    # A token over the end of a word, whichever comes first, and a tokenizer that changes the text.
+    assert whole(" a ba b") == [0, 1, 0, 2, 1, 0, 2] and whole(" c B") is None and whole("") == []
+
+
 def test_alignment_matches_sets_of_ends():
     rng = random.Random(6)
     for _ in range(300):
